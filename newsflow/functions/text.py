@@ -47,3 +47,11 @@ def sorted_join(values: Column, empty: str = "None") -> Column:
 def sql_string(value: str) -> str:
     """Quote a Python string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda
+    variable.  Inside higher-order functions the optimizer may otherwise
+    inline a shared sub-expression (such as a token array) into every lambda
+    call, and a filter pushed below a projection would inline it again."""
+    return F.element_at(F.transform(F.array(value), body), 1)

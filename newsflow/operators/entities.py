@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import is_blank_text, sorted_join, tokens
+from newsflow.functions.text import is_blank_text, let, sorted_join, tokens
 from newsflow.operators.dictionaries import Phrase, compile_gazetteer, compile_lexicon
 
 SPAN_TYPE = "array<struct<start:int,text:string,label:string>>"
@@ -30,10 +30,14 @@ KEYWORD_TAGS = ("NOUN", "ADJ")
 
 def spans_column(toks: Column, phrases: list[Phrase]) -> Column:
     """array<struct<start, text, label>> of the non-overlapping
-    leftmost-longest matches.  ``toks`` must reference a computed column."""
+    leftmost-longest matches; ``toks`` is evaluated once per row."""
     empty = F.array().cast(SPAN_TYPE)
     if not phrases:
         return empty
+    return let(toks, lambda t: _scan(t, phrases, empty))
+
+
+def _scan(toks: Column, phrases: list[Phrase], empty: Column) -> Column:
     n = F.size(toks)
     firsts = sorted({p.tokens[0] for p in phrases})
 

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import is_blank_text, lower_tokens
+from newsflow.functions.text import is_blank_text, let, lower_tokens
 from newsflow.operators.dictionaries import Category, compile_taxonomy, split_tokens
 
 TOKEN = "token"
@@ -67,20 +67,22 @@ def _phrase_mode_score(toks: Column, keywords: tuple[str, ...]) -> Column:
 
 def score_column(toks: Column, categories: list[Category], mode: str = TOKEN) -> Column:
     """array<struct<category, priority, score>> for every category, in
-    priority order.  ``toks`` must reference an already computed column of
-    lower-cased tokens, so the tokenizer runs once per text."""
+    priority order.  ``toks`` (lower-cased tokens) is evaluated once per row."""
     scorer = _token_mode_score if mode == TOKEN else _phrase_mode_score
     if mode not in (TOKEN, PHRASE):
         raise ValueError(f"unknown match mode {mode!r}")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(c.name).alias("category"),
-                F.lit(c.priority).alias("priority"),
-                scorer(toks, c.keywords).alias("score"),
-            )
-            for c in categories
-        ]
+    return let(
+        toks,
+        lambda t: F.array(
+            *[
+                F.struct(
+                    F.lit(c.name).alias("category"),
+                    F.lit(c.priority).alias("priority"),
+                    scorer(t, c.keywords).alias("score"),
+                )
+                for c in categories
+            ]
+        ),
     )
 
 
