@@ -55,3 +55,14 @@ def event_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def editor_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return q.editor_disagreement(Tables(spark, base).editor_labels)
+
+
+def upsert_landing(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all fetch runs, in run order, into a landed table keyed by id."""
+    import os
+
+    from newsflow.operators.upsert import upsert_runs
+    from newsflow.session import work_dir
+
+    table = os.path.join(work_dir(spark, "landing"), "articles")
+    return upsert_runs(spark, Tables(spark, base).articles, table)

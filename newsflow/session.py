@@ -26,7 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "newsflow", **conf) -> SparkSession:
+def build_session(master: str = "local[*]", app_name: str = "newsflow", driver_memory: str = "8g", **conf) -> SparkSession:
     """Create or reuse a session with the settings above.
 
     On a cluster the master and resources come from spark-submit; this helper
@@ -34,7 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "newsflow", **conf)
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    builder = builder.config("spark.sql.shuffle.partitions", "8")
+    builder = builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", driver_memory)
     for key, value in {**SESSION_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
