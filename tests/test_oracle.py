@@ -2,7 +2,7 @@
 
 import pytest
 
-from newsflow.plans import articles, feed, quality, text, warehouse
+from newsflow.plans import articles, feed, quality, sketches, streams, text, warehouse
 from newsflow.plans.oracle import load_all
 
 from .compare import diff, duck, duck_rows, spark_rows
@@ -61,6 +61,14 @@ QUERIES = {
     "topic_label_changes": text.topic_label_changes,
     "top_entities_monthly": text.top_entities_monthly,
     "rule_vs_editor_agreement": text.rule_vs_editor_agreement,
+    "upsert_landing": quality.upsert_landing,
+    "ingest_articles": feed.ingest_articles,
+    "stream_feed_ingest": streams.stream_feed_ingest,
+    "stream_dedup_articles": streams.stream_dedup_articles,
+    "stream_upsert_landing": streams.stream_upsert_landing,
+    "stream_site_daily_counts": streams.stream_site_daily_counts,
+    "stream_late_rows": streams.stream_late_rows,
+    "stream_topic_trend": streams.stream_topic_trend,
 }
 
 SQL = load_all()
