@@ -1,0 +1,133 @@
+"""Annotation with a language model instead of dictionaries.
+
+A model is anything with ``annotate(texts) -> list[(entities, tokens)]``,
+where entities are (text, label) pairs and tokens are (text, part of speech)
+pairs.  ``annotate_with`` runs it through ``mapInPandas``: Arrow batches of
+texts go to Python workers, the loader runs once per worker process and
+each text is annotated once, and all five output columns are derived from
+that single annotation.
+
+``spacy_loader`` plugs in a spaCy pipeline when spaCy and the model are
+installed.  ``DictionaryModel`` is a deterministic stand-in with the same
+interface, built from the gazetteer and lexicon, for environments without a
+statistical model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from newsflow.operators.dictionaries import collect_small, compile_gazetteer
+from newsflow.session import ship_package
+
+OUTPUT_SCHEMA = "id bigint, entity_company string, entity_people string, entity_place string, key_words string"
+ENTITY_OUTPUTS = {"entity_company": "ORG", "entity_people": "PERSON", "entity_place": "LOC"}
+KEYWORD_TAGS = ("NOUN", "ADJ")
+
+_MODELS: dict = {}
+
+
+def _load_once(key, loader):
+    if key not in _MODELS:
+        _MODELS[key] = loader()
+    return _MODELS[key]
+
+
+def _joined(terms, blank: bool) -> str:
+    if blank:
+        return ""
+    values = sorted(set(terms))
+    return ", ".join(values) if values else "None"
+
+
+def annotate_with(df: DataFrame, load_model: Callable[[], object], text: str = "summary", model_key: str = "default") -> DataFrame:
+    """Entity and keyword columns of ``text`` computed by a model."""
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _load_once(model_key, load_model)
+        for pdf in batches:
+            texts = pdf[text].tolist()
+            results = model.annotate([t if isinstance(t, str) else "" for t in texts])
+            rows = {k: [] for k in ("entity_company", "entity_people", "entity_place", "key_words")}
+            for t, (ents, toks) in zip(texts, results):
+                blank = not isinstance(t, str) or t == ""
+                for col, label in ENTITY_OUTPUTS.items():
+                    rows[col].append(_joined([e for e, lab in ents if lab == label], blank))
+                rows["key_words"].append(_joined([w for w, pos in toks if pos in KEYWORD_TAGS], blank))
+            yield pd.DataFrame({"id": pdf["id"], **rows})
+
+    return df.select("id", text).mapInPandas(run, OUTPUT_SCHEMA)
+
+
+class DictionaryModel:
+    """Stand-in model: leftmost-longest gazetteer phrases as entities and a
+    lexicon lookup (lower-cased word) as part of speech."""
+
+    def __init__(self, phrases: list[tuple[tuple[str, ...], str, str]], tags: dict[str, str]):
+        self.by_first: dict[str, list] = {}
+        for toks, phrase, label in sorted(phrases, key=lambda p: (-len(p[0]), p[1])):
+            self.by_first.setdefault(toks[0], []).append((toks, phrase, label))
+        self.tags = tags
+
+    def annotate(self, texts: list[str]):
+        import regex
+
+        out = []
+        for t in texts:
+            toks = regex.findall(r"[\p{L}\p{N}]+", t)
+            ents, i = [], 0
+            while i < len(toks):
+                hit = next((c for c in self.by_first.get(toks[i], []) if tuple(toks[i:i + len(c[0])]) == c[0]), None)
+                if hit:
+                    ents.append((hit[1], hit[2]))
+                    i += len(hit[0])
+                else:
+                    i += 1
+            out.append((ents, [(w, self.tags.get(w.lower(), "X")) for w in toks]))
+        return out
+
+
+def dictionary_loader(gazetteer: DataFrame, lexicon: DataFrame, tags=KEYWORD_TAGS) -> Callable[[], DictionaryModel]:
+    """A loader for :class:`DictionaryModel`; the small dictionaries are
+    collected once on the driver and shipped inside the closure."""
+    phrases = [(p.tokens, p.text, p.label) for p in compile_gazetteer(gazetteer)]
+    rows = collect_small(lexicon.select("word", "tag"), "lexicon")
+    tag_of: dict[str, str] = {}
+    for r in rows:
+        if r["word"] is None or r["tag"] is None:
+            continue
+        w = r["word"].lower()
+        if r["tag"] in tags or w not in tag_of:
+            tag_of[w] = r["tag"]
+    return lambda: DictionaryModel(phrases, tag_of)
+
+
+def spacy_loader(name: str = "en_core_web_sm", batch_size: int = 256) -> Callable[[], object]:
+    """A loader for a spaCy pipeline (needs spaCy and the model installed)."""
+
+    def load():
+        import spacy
+
+        nlp = spacy.load(name)
+
+        class SpacyModel:
+            def annotate(self, texts):
+                docs = nlp.pipe(texts, batch_size=batch_size)
+                return [([(e.text, e.label_) for e in d.ents], [(tok.text, tok.pos_) for tok in d]) for d in docs]
+
+        return SpacyModel()
+
+    return load
+
+
+def spacy_available(name: str = "en_core_web_sm") -> bool:
+    try:
+        import spacy
+
+        return spacy.util.is_package(name)
+    except ImportError:
+        return False

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from newsflow.functions.text import collapse_spaces
 from newsflow.functions.times import parse_instant
 from newsflow.operators.current import ROW_KEY
+from newsflow.session import ship_package
 
 VALID_TYPES = ("article", "blog", "report")
 
@@ -89,6 +90,7 @@ def name_variants(names: DataFrame, name: str, normal, out: str = "normal_name")
 
 
 def author_name_variants(articles: DataFrame) -> DataFrame:
+    ship_package(articles.sparkSession)
     names = articles.select(F.explode("authors").alias("a")).select(F.col("a.name").alias("author_name"))
     return name_variants(names, "author_name", lambda c: collapse_spaces(nfc(c)))
 

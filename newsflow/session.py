@@ -62,3 +62,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers.
+
+    Jobs with Python tasks (pandas UDFs, ``mapInPandas``) unpickle functions
+    that live in this package, so the package is zipped once per
+    application and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="newsflow-pyfiles-"), "newsflow.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join("newsflow", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)
