@@ -55,7 +55,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "a", dst: str = "b", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-13, rounds_per_batch: int = 10, max_batches: int = 60) -> DataFrame:
+             damping: float = 0.85, rel_error: float = 1e-6, rounds_per_batch: int = 10, max_batches: int = 60) -> DataFrame:
     """Weighted PageRank on an undirected graph.
 
     rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u) w(u,v)/W(u) + D/N)
@@ -64,7 +64,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     vertices, all with the same rank r0 = (1-d) / (N - d k) for k of them, so
     D = k r0 is a constant known up front and every round is a join and a
     sum with literal coefficients; no global aggregate per round.
-    Stops when the L1 change over a batch is below ``tol``.
+
+    Ranks start proportional to weighted degree (the undamped answer on an
+    undirected graph), which is close to the fixed point.  Stopping rule:
+    with e the error and y(v) = e(v) / W(v), one round maps y to d times a
+    weighted average of y over each vertex's neighbours, so max|y| shrinks
+    by d per round.  If one more round moves rank(v) by c(v), then
+    max|y| <= max(c/W) / (1 - d), and the relative error of every rank is at
+    most max(c/W) * max(W/rank) / (1 - d); iteration stops when that is
+    below ``rel_error``.
     """
     checkpoint_root(vertices.sparkSession)
     verts = vertices.select(F.col(vertex).alias("v")).distinct().checkpoint(eager=True)
@@ -79,8 +87,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     k = isolated.count()
     r_iso = (1.0 - damping) / (n - damping * k)
     base = (1.0 - damping) / n + damping * (k * r_iso) / n
-    start = (1.0 - k * r_iso) / max(n - k, 1)
-    ranks = linked.select("v", F.lit(start).alias("rank")).checkpoint(eager=True)
+    total_w = out_w.agg(F.sum("wsum")).first()[0] or 1.0
+    ranks = out_w.select(
+        F.col("u").alias("v"), (F.col("wsum") / F.lit(float(total_w)) * F.lit(1.0 - k * r_iso)).alias("rank")
+    ).checkpoint(eager=True)
     for _ in range(max_batches):
         new = ranks
         for _ in range(rounds_per_batch):
@@ -89,11 +99,20 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
             )
             new = contrib.select("v", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
         new = new.checkpoint(eager=True)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "v").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
+        last = trans.join(new.withColumnRenamed("v", "u"), "u").groupBy("v").agg(
+            F.sum(F.col("rank") * F.col("p")).alias("c")
+        ).select("v", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+        check = (
+            last.join(new.withColumnRenamed("rank", "old"), "v")
+            .join(out_w.withColumnRenamed("u", "v"), "v")
+            .agg(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("wsum")).alias("moved"),
+                F.max(F.col("wsum") / F.col("old")).alias("spread"),
+            )
+            .first()
+        )
         ranks = new
-        if delta is None or delta < tol:
+        if check["moved"] is None or check["moved"] * check["spread"] / (1.0 - damping) < rel_error:
             break
     out = ranks.unionByName(isolated.select("v", F.lit(r_iso).alias("rank")))
     return out.select(F.col("v").alias(vertex), "rank")

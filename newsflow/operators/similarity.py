@@ -6,8 +6,9 @@ Documents are sets of word 3-shingles.  Plan:
    Jaccard; 31-bit for the MinHash arithmetic, which then fits in a long).
 2. Collapse documents with identical shingle sets to one representative, so
    a pile of exact copies costs one signature and no candidate pairs.
-3. MinHash signature of ``bands * rows`` values per representative, all
-   JVM-side higher-order functions; bands are hashed to bucket keys.
+3. MinHash signature of ``bands * rows`` values per representative, as
+   min-aggregates over the exploded shingles (generated code, map-side
+   partial aggregation); bands are hashed to bucket keys.
 4. Candidate pairs: an equi-join of (band, bucket) rows with id_a < id_b,
    then de-duplicated; exact Jaccard is computed for candidates only and
    filtered by the threshold.
@@ -57,18 +58,6 @@ def _coefficients(n: int, seed: int) -> tuple[list[int], list[int]]:
     return [rng.randrange(1, PRIME) for _ in range(n)], [rng.randrange(0, PRIME) for _ in range(n)]
 
 
-def signature(sh: Column, bands: int, rows: int, seed: int = 7) -> Column:
-    a, b = _coefficients(bands * rows, seed)
-    coef = F.arrays_zip(F.array(*[F.lit(v) for v in a]).alias("a"), F.array(*[F.lit(v) for v in b]).alias("b"))
-    return let(
-        F.transform(sh, lambda x: F.pmod(x, F.lit(PRIME))),
-        lambda small: F.transform(
-            coef,
-            lambda c: F.array_min(F.transform(small, lambda x: F.pmod(c["a"] * x + c["b"], F.lit(PRIME)))),
-        ),
-    )
-
-
 def _groups(sets: DataFrame) -> DataFrame:
     """Map each id to the representative (smallest id) of its identical set."""
     key = F.xxhash64(F.col("sh"))
@@ -77,14 +66,28 @@ def _groups(sets: DataFrame) -> DataFrame:
     return keyed.join(reps, ["gk", "sh"]).select("id", "rep", "sh", "copies")
 
 
+def signatures(reps: DataFrame, bands: int, rows: int, seed: int = 7) -> DataFrame:
+    """(rep, sig array<bigint>) MinHash signatures.
+
+    Shingles are exploded and each hash function's minimum is an ordinary
+    aggregate, so the arithmetic runs in generated code with partial
+    aggregation per map task."""
+    a, b = _coefficients(bands * rows, seed)
+    x = F.pmod(F.col("x"), F.lit(PRIME))
+    mins = [F.min(F.pmod(F.lit(ai) * F.col("_x") + F.lit(bi), F.lit(PRIME))).alias(f"h{i}") for i, (ai, bi) in enumerate(zip(a, b))]
+    exploded = reps.select("rep", F.explode("sh").alias("x")).select("rep", x.alias("_x"))
+    agg = exploded.groupBy("rep").agg(*mins)
+    return agg.select("rep", F.array(*[F.col(f"h{i}") for i in range(bands * rows)]).alias("sig"))
+
+
 def candidate_pairs(reps: DataFrame, bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
     """Distinct (id_a < id_b) representative pairs sharing a band bucket."""
-    sig = reps.select("rep", signature(F.col("sh"), bands, rows, seed).alias("sig"))
+    sig = signatures(reps, bands, rows, seed)
     buckets = sig.select(
         "rep",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.slice("sig", i * rows + 1, rows)))
-        ).alias("band", "bucket"),
+        F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.slice("sig", i * rows + 1, rows)) for i in range(bands)])).alias(
+            "band", "bucket"
+        ),
     )
     left = buckets.select(F.col("rep").alias("id_a"), "band", "bucket")
     right = buckets.select(F.col("rep").alias("id_b"), "band", "bucket")

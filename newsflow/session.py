@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes.  Times are UTC instants; AQE re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions.
+# Text enrichment costs far more CPU per byte than the shuffles around it, so
+# AQE may merge shuffle partitions only down to a small minimum size: small
+# inputs still spread over every core, large ones are unaffected.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
