@@ -65,8 +65,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     D = k r0 is a constant known up front and every round is a join and a
     sum with literal coefficients; no global aggregate per round.
 
-    Ranks start proportional to weighted degree (the undamped answer on an
-    undirected graph), which is close to the fixed point.  Stopping rule:
+    Ranks start uniform over the linked vertices.  Stopping rule:
     with e the error and y(v) = e(v) / W(v), one round maps y to d times a
     weighted average of y over each vertex's neighbours, so max|y| shrinks
     by d per round.  If one more round moves rank(v) by c(v), then
@@ -87,10 +86,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     k = isolated.count()
     r_iso = (1.0 - damping) / (n - damping * k)
     base = (1.0 - damping) / n + damping * (k * r_iso) / n
-    total_w = out_w.agg(F.sum("wsum")).first()[0] or 1.0
-    ranks = out_w.select(
-        F.col("u").alias("v"), (F.col("wsum") / F.lit(float(total_w)) * F.lit(1.0 - k * r_iso)).alias("rank")
-    ).checkpoint(eager=True)
+    start = (1.0 - k * r_iso) / max(n - k, 1)
+    ranks = linked.select("v", F.lit(start).alias("rank")).checkpoint(eager=True)
     for _ in range(max_batches):
         new = ranks
         for _ in range(rounds_per_batch):
