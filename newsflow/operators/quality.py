@@ -46,13 +46,20 @@ def validation_reasons(articles: DataFrame) -> DataFrame:
     return rows.select(*ROW_KEY, "id", F.explode(failed).alias("reason"))
 
 
-def quarantine(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split stored rows into (passing rows unchanged, failing rows with an
-    array of reasons)."""
-    reasons = validation_reasons(articles).groupBy(*ROW_KEY).agg(F.collect_set("reason").alias("reasons"))
-    failing = articles.join(reasons, ROW_KEY, "inner")
-    passing = articles.join(reasons, ROW_KEY, "left_anti")
-    return passing, failing
+def quarantine(articles: DataFrame, quarantine_path: str) -> tuple[DataFrame, dict]:
+    """Write failing stored rows, with their reasons, to ``quarantine_path``
+    (Parquet, replaced) and return (passing rows unchanged, counts per
+    reason).  The failures are computed once and persisted for both uses."""
+    reasons = validation_reasons(articles).persist()
+    try:
+        per_row = reasons.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+        failing = articles.dropDuplicates(ROW_KEY).join(per_row, ROW_KEY, "inner")
+        failing.write.mode("overwrite").parquet(quarantine_path)
+        counts = {r["reason"]: r["n"] for r in reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        reasons.unpersist()
+    passing = articles.join(per_row.select(*ROW_KEY), ROW_KEY, "left_anti")
+    return passing, counts
 
 
 def blank_fields(current: DataFrame, fields=("title", "summary", "news_site", "published_at", "updated_at")) -> DataFrame:

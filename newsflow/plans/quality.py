@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.operators import quality as q
 from newsflow.operators.current import first_deliveries, latest_versions
@@ -10,7 +11,17 @@ from newsflow.sources.tables import Tables
 
 
 def validate_articles(spark: SparkSession, base: str) -> DataFrame:
-    return q.validation_reasons(Tables(spark, base).articles)
+    """Quarantine failing rows with their reasons and return one row per
+    (stored row, failed rule) read back from the quarantine table."""
+    import os
+
+    from newsflow.session import work_dir
+
+    path = os.path.join(work_dir(spark, "quarantine"), "articles")
+    _passing, counts = q.quarantine(Tables(spark, base).articles, path)
+    return spark.read.parquet(path).select(
+        "run_id", "page_offset", "position", "id", F.explode("reasons").alias("reason")
+    )
 
 
 def blank_fields_report(spark: SparkSession, base: str) -> DataFrame:
