@@ -129,23 +129,45 @@ def parsed_published(current: DataFrame) -> DataFrame:
 
 def publication_lag(current: DataFrame) -> DataFrame:
     """Per site: lag from publication to update in hours (n, mean, lower
-    median, max) over articles where both times parse.
-
-    The median is the exact lower median: ``percentile_disc`` ranks within
-    each site group with Spark's sort-based aggregation.
-    """
+    median, max) over articles where both times parse."""
     pub = parse_instant("published_at")
     upd = parse_instant("updated_at")
     lag = (F.unix_micros(upd) - F.unix_micros(pub)) / F.lit(3_600_000_000.0)
     rows = current.select("news_site", lag.alias("lag")).where(F.col("lag").isNotNull())
-    return rows.groupBy("news_site").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("lag").alias("mean_lag"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_lag"),
-        F.max("lag").alias("max_lag"),
+    stats = rows.groupBy("news_site").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag")
+    )
+    med = lower_median(rows, "news_site", "lag")
+    return stats.join(med, stats["news_site"].eqNullSafe(med["_g"]), "left").select(
+        stats["news_site"], "n", "mean_lag", "median_lag", "max_lag"
     )
 
 
+def lower_median(rows: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest value) per group,
+    without gathering a group's values in one task.
+
+    Pass 1 sketches each group (Greenwald-Khanna, rank error at most
+    n/accuracy) at ranks 0.5 -/+ 2/accuracy: the true median lies between
+    those two values.  Pass 2 counts the values below the lower bound and
+    keeps only the values inside the bracket (about 4/accuracy of each
+    group), among which the median is picked by its exact rank.
+    """
+    eps = 2.0 / accuracy
+    bounds = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
+    ).select(F.col(group).alias("_g"), "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = rows.join(bounds, rows[group].eqNullSafe(bounds["_g"])).select("_g", "_n", "_lo", "_hi", F.col(value).alias("_v"))
+    below = tagged.groupBy(F.col("_g").alias("_g2")).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
+    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    joined = inside.join(below, inside["_g"].eqNullSafe(below["_g2"])).select("_g", "_n", "_below", "_v")
+    w = Window.partitionBy("_g").orderBy("_v")
+    ranked = joined.withColumn("_r", F.row_number().over(w))
+    k = F.ceil(F.col("_n") / 2)
+    return ranked.where(F.col("_below") + F.col("_r") == k).select("_g", F.col("_v").alias("median_lag"))
+
+
 def ingestion_lateness(first_rows: DataFrame, late_days: float = 30.0) -> DataFrame:
     """Per run: first deliveries with a parsable publication time, how many
     arrived more than ``late_days`` after publication, and the worst case."""

@@ -173,3 +173,16 @@ def test_top_counts_are_exact(spark):
     df = spark.createDataFrame([(w,) for w in ["a"] * 5 + ["b"] * 3 + ["c"] * 3 + ["d"]], "k string")
     got = [(r.k, r.n) for r in sketches.top_counts(df, "k", 3).collect()]
     assert got == [("a", 5), ("b", 3), ("c", 3)]
+
+
+def test_lower_median_is_exact(spark):
+    from newsflow.operators.quality import lower_median
+
+    rng = random.Random(9)
+    rows = [("big", float(rng.randint(0, 300))) for _ in range(30001)]
+    rows += [("two", 5.0), ("two", 1.0), (None, 7.0), ("even", 1.0), ("even", 2.0), ("even", 3.0), ("even", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["_g"]: r.median_lag for r in lower_median(df, "g", "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        assert got[g] == vals[(len(vals) + 1) // 2 - 1]
