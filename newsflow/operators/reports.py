@@ -24,6 +24,7 @@ def topic_trend_month_of_year(curated: DataFrame) -> DataFrame:
         curated.select(F.month(parse_instant("published_at")).alias("month"), "category")
         .groupBy("month", "category")
         .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.asc_nulls_first("month"), F.desc("n"), "category")
     )
 
 
@@ -37,6 +38,7 @@ def topic_trend_monthly(curated: DataFrame, dim_category: DataFrame | None = Non
         rows.select(month_start(parse_instant("published_at")).alias("month"), "category")
         .groupBy("month", "category")
         .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.asc_nulls_first("month"), F.desc("n"), "category")
     )
 
 

@@ -167,8 +167,14 @@ def key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_author_stable_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Extend the earlier author dimension with this batch's new names,
+    store the result and read it back.  Existing keys never change, so a
+    rerun without new names stores the same table."""
     t = Tables(spark, base)
-    return star.extend_dimension(t.author_keys, _names(spark, base))
+    extended = star.extend_dimension(t.author_keys, _names(spark, base))
+    path = os.path.join(work_dir(spark, "dim_author"), "dim_author")
+    extended.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------- jobs and sinks

@@ -140,6 +140,8 @@ def test_catalog_round_trip(spark):
         "fact_news": spark.createDataFrame([(2, 1, 1, 3, 1, 1)], "id_author int, id_site int, id_category int, "
                                            "n_news bigint, n_category bigint, n_site bigint"),
     }
+    catalog.create_star(spark, db)
+    assert spark.table(f"{db}.fact_news").count() == 0
     catalog.save_star(dims, db)
     catalog.save_star(dims, db)
     back = catalog.read_star(spark, db)
