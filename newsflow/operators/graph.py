@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.session import checkpoint_root
+from newsflow.session import checkpoint_root, materialize
 
 
 def _both_directions(edges: DataFrame, src: str, dst: str, *extra) -> DataFrame:
@@ -32,8 +32,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     shortens label chains quickly.  Stops when a batch changes no label.
     """
     checkpoint_root(vertices.sparkSession)
-    adj = _both_directions(edges, src, dst).distinct().checkpoint(eager=True)
-    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct().checkpoint(eager=True)
+    adj = materialize(_both_directions(edges, src, dst).distinct())
+    labels = materialize(vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct())
     for _ in range(max_batches):
         new = labels
         for _ in range(rounds_per_batch):
@@ -41,7 +41,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
             mins = new.unionByName(from_nbrs).groupBy("v").agg(F.min("label").alias("label"))
             parent = mins.select(F.col("v").alias("label"), F.col("label").alias("l2"))
             new = mins.join(parent, "label", "left").select("v", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), "v")
             .where(F.col("label") != F.col("old"))
@@ -74,20 +74,20 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     below ``rel_error``.
     """
     checkpoint_root(vertices.sparkSession)
-    verts = vertices.select(F.col(vertex).alias("v")).distinct().checkpoint(eager=True)
+    verts = materialize(vertices.select(F.col(vertex).alias("v")).distinct())
     n = verts.count()
     if n == 0:
         return verts.select(F.col("v").alias(vertex), F.lit(0.0).alias("rank"))
-    directed = _both_directions(edges, src, dst, F.col(weight).cast("double").alias("w"))
-    out_w = directed.groupBy("u").agg(F.sum("w").alias("wsum"))
-    trans = directed.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")).checkpoint(eager=True)
+    directed = materialize(_both_directions(edges, src, dst, F.col(weight).cast("double").alias("w")))
+    out_w = materialize(directed.groupBy("u").agg(F.sum("w").alias("wsum")))
+    trans = materialize(directed.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")))
     linked = trans.select("u").distinct().withColumnRenamed("u", "v")
-    isolated = verts.join(linked, "v", "left_anti").checkpoint(eager=True)
+    isolated = materialize(verts.join(linked, "v", "left_anti"))
     k = isolated.count()
     r_iso = (1.0 - damping) / (n - damping * k)
     base = (1.0 - damping) / n + damping * (k * r_iso) / n
     start = (1.0 - k * r_iso) / max(n - k, 1)
-    ranks = linked.select("v", F.lit(start).alias("rank")).checkpoint(eager=True)
+    ranks = materialize(linked.select("v", F.lit(start).alias("rank")))
     for _ in range(max_batches):
         new = ranks
         for _ in range(rounds_per_batch):
@@ -95,7 +95,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
                 F.sum(F.col("rank") * F.col("p")).alias("c")
             )
             new = contrib.select("v", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         last = trans.join(new.withColumnRenamed("v", "u"), "u").groupBy("v").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         ).select("v", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))

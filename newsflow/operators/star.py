@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.session import checkpoint_root
+from newsflow.session import checkpoint_root, materialize
 
 ROWS_PER_KEY_PARTITION = 2_000_000
 
@@ -35,7 +35,7 @@ def dense_keys(values: DataFrame, name: str, key: str, rows_per_partition: int =
         ordered = distinct.repartition(1).sortWithinPartitions(order)
         return ordered.select((F.monotonically_increasing_id() + 1).cast("int").alias(key), name)
     checkpoint_root(values.sparkSession)
-    ranged = distinct.repartitionByRange(parts, order).sortWithinPartitions(order).checkpoint(eager=True)
+    ranged = materialize(distinct.repartitionByRange(parts, order).sortWithinPartitions(order))
     local = ranged.select(
         name,
         F.spark_partition_id().alias("_p"),

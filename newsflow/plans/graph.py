@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from newsflow.operators import graph
 from newsflow.operators.current import latest_versions
 from newsflow.operators.text_analytics import author_vertices, coauthor_pairs
+from newsflow.session import materialize
 from newsflow.sources.tables import Tables
 
 
 def _graph(spark: SparkSession, base: str):
-    cur = latest_versions(Tables(spark, base).articles)
+    """Vertices and weighted edges, both derived from one materialized copy
+    of the current articles' author lists."""
+    cur = materialize(latest_versions(Tables(spark, base).articles).select("id", "authors"))
     return author_vertices(cur), coauthor_pairs(cur)
 
 

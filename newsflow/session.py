@@ -93,3 +93,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("newsflow", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` as a reliable checkpoint and return the checkpointed
+    DataFrame (lineage cut, survives executor loss).
+
+    The data is cached while the checkpoint is written, so the plan runs
+    once rather than once for the eager count and again for the write.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
