@@ -32,6 +32,18 @@ def _fetch_rows(articles: DataFrame, winners: DataFrame) -> DataFrame:
     return picked.dropDuplicates(ROW_KEY)
 
 
+def _packed(high: str, low: str, low_digits: int) -> F.Column:
+    """(high, low) as one DECIMAL(38,0) ordered like the pair, so max/min
+    run as hash aggregates (a struct key forces sort-based aggregation).
+    ``low`` must be a non-negative integer below 10**low_digits."""
+    scale = F.lit(10 ** low_digits).cast("decimal(38,0)")
+    return F.col(high).cast("decimal(38,0)") * scale + F.col(low).cast("decimal(38,0)")
+
+
+def _low_part(packed: str, low_digits: int) -> F.Column:
+    return F.pmod(F.col(packed), F.lit(10 ** low_digits).cast("decimal(38,0)")).cast("long")
+
+
 def latest_versions(articles: DataFrame) -> DataFrame:
     """Current state of each article.
 
@@ -39,16 +51,24 @@ def latest_versions(articles: DataFrame) -> DataFrame:
     fetched_at, ties to the greater run_id); within that run the first row in
     feed order (smallest page_offset, then position) wins.  One row per id
     with the stored columns unchanged.
+
+    Ordering keys are packed into decimals (fetched_at micros with run_id;
+    page_offset with position), so both decisions are hash aggregates with a
+    map-side combine over three narrow columns.
     """
-    keys = articles.select("id", *ROW_KEY, "fetched_at")
-    last_run = keys.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "run_id"))["run_id"].alias("run_id")
+    keys = articles.select("id", *ROW_KEY, F.unix_micros("fetched_at").alias("t"))
+    last_run = keys.groupBy("id").agg(F.max(_packed("t", "run_id", 18)).alias("k")).select(
+        "id", _low_part("k", 18).alias("run_id")
     )
     first_in_run = (
         keys.join(last_run, ["id", "run_id"], "left_semi")
         .groupBy("id", "run_id")
-        .agg(F.min(F.struct("page_offset", "position")).alias("k"))
-        .select("id", "run_id", "k.page_offset", "k.position")
+        .agg(F.min(_packed("page_offset", "position", 10)).alias("k"))
+        .select(
+            "id", "run_id",
+            F.floor(F.col("k") / F.lit(10 ** 10).cast("decimal(38,0)")).cast("long").alias("page_offset"),
+            _low_part("k", 10).cast("int").alias("position"),
+        )
     )
     return _fetch_rows(articles, first_in_run)
 

@@ -34,6 +34,7 @@ def t(seconds):
 
 
 def feed_rows():
+    # Made-up responses for the test, including deliberately broken bodies.
     return [
         (1, 10, "articles", 0, 2, t(0), 429, "{}"),
         (2, 10, "articles", 0, 2, t(1), 200, envelope([rec(1), rec(2)], 7)),
