@@ -12,5 +12,5 @@ WITH last_run AS (
 ), t AS (
   SELECT id, published_at, lower(unnest(regexp_extract_all(summary, '[\p{L}\p{N}]+'))) AS keyword FROM cur
 )
-SELECT date_trunc('month', CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) END) AS month, keyword, count(DISTINCT id) AS n
-FROM t WHERE keyword IN (SELECT w FROM words) AND CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) END IS NOT NULL GROUP BY 1, 2
+SELECT date_trunc('month', CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END) AS month, keyword, count(DISTINCT id) AS n
+FROM t WHERE keyword IN (SELECT w FROM words) AND CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END IS NOT NULL GROUP BY 1, 2

@@ -20,5 +20,5 @@ WITH f AS (
   SELECT id, category FROM scored WHERE rn = 1
   UNION ALL SELECT id, '' FROM f WHERE summary IS NULL OR summary = ''
 )
-SELECT date_trunc('month', CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) END) AS month, l.category, count(*) AS n
+SELECT date_trunc('month', CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END) AS month, l.category, count(*) AS n
 FROM f JOIN labels l USING (id) GROUP BY 1, 2

@@ -4,7 +4,7 @@ WITH r AS (
 ), checks AS (
   SELECT run_id, page_offset, position, id, 'no_summary' AS reason FROM r
     WHERE summary IS NULL OR regexp_full_match(summary, '\s*') OR summary = 'None'
-  UNION ALL SELECT run_id, page_offset, position, id, 'bad_published_at' FROM r WHERE CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) END IS NULL
+  UNION ALL SELECT run_id, page_offset, position, id, 'bad_published_at' FROM r WHERE CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END IS NULL
   UNION ALL SELECT run_id, page_offset, position, id, 'no_site' FROM r WHERE news_site IS NULL OR regexp_full_match(news_site, '\s*')
   UNION ALL SELECT run_id, page_offset, position, id, 'no_authors' FROM r WHERE authors IS NULL OR len(authors) = 0
   UNION ALL SELECT run_id, page_offset, position, id, 'blank_author' FROM r
