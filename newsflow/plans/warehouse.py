@@ -209,19 +209,24 @@ def refresh(
     current = latest_versions(articles)
     cur = build_curated(current, taxonomy, gazetteer, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
     cur.createOrReplaceTempView(CURATED_VIEW)
-
+    catalog.ensure_database(spark, database, os.path.join(out_dir, "warehouse"))
     archive_path = os.path.join(out_dir, "archive")
-    archive.write_archive(archive.archive_rows(cur, strict=strict_dates), archive_path, dynamic=dynamic_archive)
 
-    dims = {
-        "dim_author": star.dim_author(cur),
-        "dim_site": star.dim_site(cur),
-        "dim_category": star.dim_category(cur),
-    }
-    catalog.ensure_database(spark, database, os.path.join(out_dir, "warehouse"))
-    for name, dim in dims.items():
-        catalog.save_table(dim, database, name)
-    stored = {name: catalog.read_table(spark, database, name) for name in dims}
+    # Independent sinks run as concurrent Spark jobs; the fact is written
+    # only after all three dimensions are stored.
+    def write_archive():
+        archive.write_archive(archive.archive_rows(cur, strict=strict_dates), archive_path, dynamic=dynamic_archive)
+
+    def save_dimension(name, build):
+        return lambda: catalog.save_table(build(cur), database, name)
+
+    run_concurrently([
+        write_archive,
+        save_dimension("dim_author", star.dim_author),
+        save_dimension("dim_site", star.dim_site),
+        save_dimension("dim_category", star.dim_category),
+    ])
+    stored = {name: catalog.read_table(spark, database, name) for name in ("dim_author", "dim_site", "dim_category")}
     fact = star.fact_news(cur, stored["dim_author"], stored["dim_site"], stored["dim_category"])
     catalog.save_table(fact, database, "fact_news", mode=fact_mode)
 
@@ -233,21 +238,33 @@ def refresh(
         },
         catalog.read_table(spark, database, "fact_news"),
     )
-    n_bad = checks.count()
-    if n_bad and fact_mode == "overwrite":
-        raise RuntimeError(f"star schema has {n_bad} key violations")
-
     reports = {
         "topic_trend_month_of_year": rep.topic_trend_month_of_year(cur),
         "topic_trend_monthly": rep.topic_trend_monthly(cur, stored["dim_category"]),
         "active_sources": rep.active_sources(cur),
         "influential_sources": rep.influential_sources(cur, stored["dim_site"]),
     }
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, "reports", name))
+
+    def write_report(name, df):
+        return lambda: df.write.mode("overwrite").parquet(os.path.join(out_dir, "reports", name))
+
+    results = run_concurrently([checks.count] + [write_report(n, df) for n, df in reports.items()])
+    n_bad = results[0]
+    if n_bad and fact_mode == "overwrite":
+        raise RuntimeError(f"star schema has {n_bad} key violations")
     return RefreshResult(cur, archive_path, database, n_bad)
 
 
+def run_concurrently(tasks: list) -> list:
+    """Run independent Spark actions from a few driver threads so their jobs
+    overlap on the cluster; results in task order, first error re-raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _job_database() -> str:
     return "newsflow_" + uuid.uuid4().hex[:10]
 
