@@ -21,13 +21,16 @@ from newsflow.operators.current import FEED_ORDER
 from newsflow.operators.topics import with_topic
 from newsflow.operators.upsert import LANDED, VERSION_ORDER
 from newsflow.sources import merge
+from newsflow.session import configure
 from newsflow.sources.feed import RESOURCE_TYPES, parse_pages, unnest
 
 BATCH = "_batch"
 
 
 def table_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a folder, or one file)."""
+    """Stream the Parquet files under ``path`` (a folder, or one file).  The
+    session is pinned to UTC first, as for batch reads."""
+    configure(spark)
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
