@@ -1,0 +1,18 @@
+"""Intermediate results written to the folder all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from newsflow.session import work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a work table and read it back.
+
+    Later steps read files instead of repeating the plan, survive lost
+    executors, and know the table's real size when they choose a join.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
