@@ -13,8 +13,10 @@ losing a link:
 * Equal sets are one vertex (a 64-bit hash of the set), whatever their number.
 * A signature of more than ``crowd`` sets makes no pairs by itself.  A set
   that touches enough other parts has every link found on those.  Sets for
-  which this is not so are compared with one member of each crowd they are in,
-  and then only with members that the links found so far do not connect.
+  which this is not so, such as thousands of edited copies of one text, are
+  gathered by the crowds they share, cut into blocks of bounded size, and
+  counted against each other block by block; a pair of blocks returns a
+  spanning forest of its links, never the pairs.
 * Linked sets share not one signature but all those that their differences
   cannot reach, so pairs that merely quote the same passage drop out by count.
 * Every candidate pair left is checked on its full sets.
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 from math import ceil, log2
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,20 +146,75 @@ def _near(crowds: DataFrame, lost: DataFrame) -> DataFrame:
     return counted.where("shared + coalesce(lost_a, 0) > spare_a and shared + coalesce(lost_b, 0) > spare_b").select("a", "b")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, width: int, threshold: float) -> DataFrame:
+def _features(wanted: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """(v, features) of the wanted set ids, from one text each."""
+    holders = sets.join(wanted.distinct(), "v", "left_semi").groupBy("v").agg(F.min("id").alias("id"))
+    texts = docs.join(holders, "id").select("v", "text")
+    return texts.mapInArrow(_sets_of(width), "v long, features array<long>").dropDuplicates(["v"])
+
+
+def _linked(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of set ids whose full sets reach the threshold."""
-    pairs = saved(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("v")).union(pairs.select("b")).distinct()
-    holders = sets.join(wanted, "v", "left_semi").groupBy("v").agg(F.min("id").alias("id"))
-    texts = docs.join(holders, "id").select("v", text)
-    features = saved(texts.mapInArrow(_sets_of(width), "v long, features array<long>").dropDuplicates(["v"]), "candidate-sets")
     a = features.select(F.col("v").alias("a"), F.col("features").alias("fa"))
     b = features.select(F.col("v").alias("b"), F.col("features").alias("fb"))
-    both = pairs.join(a, "a").join(b, "b").select("a", "b", F.size("fa").alias("na"), F.size("fb").alias("nb"), F.size(F.array_intersect("fa", "fb")).alias("common"))
+    common = F.size(F.array_intersect("fa", "fb")).alias("common")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", F.size("fa").alias("na"), F.size("fb").alias("nb"), common)
     return both.where(F.col("common") >= F.lit(threshold) * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.75, crowd: int = 24) -> DataFrame:
+def _linked_in_blocks(members: DataFrame, features: DataFrame, threshold: float, block: int) -> DataFrame:
+    """A spanning forest of the links among sets that share crowds."""
+    first = members.groupBy("sig").agg(F.min("v").alias("a"))
+    gathered = connected_components(members.select("v"), members.join(first, "sig").select("a", F.col("v").alias("b")))
+    blocks = gathered.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    placed = gathered.join(blocks, "component").withColumn("own", F.expr("cast(pmod(xxhash64(v), blocks) as int)"))
+    met = placed.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    met = met.select("v", "own", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def forest(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, i, j = key
+        return links_between(rows[rows.own == i], rows[rows.own == j], i == j, threshold)
+
+    return met.join(features, "v").groupBy("component", "i", "j").applyInPandas(forest, "a long, b long")
+
+
+def links_between(left: pd.DataFrame, right: pd.DataFrame, same: bool, threshold: float) -> pd.DataFrame:
+    """Edges (a, b) that connect what the links between two blocks of sets do."""
+    common = np.zeros((len(left), len(right)), np.int32)
+    sides = []
+    for side in (left, right):
+        sizes = side.features.map(len).to_numpy(np.int64)
+        owner = np.repeat(np.arange(len(side)), sizes)
+        values = np.concatenate([*side.features, np.empty(0, np.int64)]).astype(np.int64)
+        order = np.argsort(values, kind="stable")
+        found, first, count = np.unique(values[order], return_index=True, return_counts=True)
+        sides.append((sizes, owner[order], found, first, first + count))
+    (na, owner_a, fa, from_a, to_a), (nb, owner_b, fb, from_b, to_b) = sides
+    _, at_a, at_b = np.intersect1d(fa, fb, assume_unique=True, return_indices=True)
+    for p, q in zip(at_a.tolist(), at_b.tolist()):
+        common[np.ix_(owner_a[from_a[p] : to_a[p]], owner_b[from_b[q] : to_b[q]])] += 1
+    linked = common >= threshold * (na[:, None] + nb[None, :] - common)
+    if not same:  # one square matrix over the members of both blocks
+        n = len(left)
+        whole = np.zeros((n + len(right),) * 2, bool)
+        whole[:n, n:], whole[n:, :n] = linked, linked.T
+        linked = whole
+    ids = (left if same else pd.concat([left, right])).v.to_numpy(np.int64)
+    edges, new = [], np.ones(len(ids), bool)
+    for root in range(len(ids)):
+        if new[root]:
+            new[root], ahead = False, [root]
+            while ahead:
+                reached = np.flatnonzero(linked[ahead.pop()] & new)
+                new[reached] = False
+                ahead += reached.tolist()
+                edges += [(ids[root], ids[m]) for m in reached]
+    return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+
+
+def near_duplicate_classes(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.75, crowd: int = 24, block: int = 1024
+) -> DataFrame:
     """Classes of texts connected by links of at least ``threshold`` Jaccard
     similarity: (id, n_shingles, component_id), one row per row of ``docs``.
 
@@ -177,15 +235,16 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     lost = saved(many.groupBy("v").agg(F.count("*").alias("lost")), "crowd-counts")
     near = _near(crowds.where(F.col("size") <= crowd), lost)
     short = many.groupBy("v", "spare").count().where("count > spare").select("v", "spare")
-    left = saved(many.join(short, ["v", "spare"], "left_semi").select("sig", "v"), "crowd-members")
-    star = left.groupBy("sig").agg(F.min("v").alias("a")).join(left, "sig").where("a < v").select("a", F.col("v").alias("b"))
-
-    links = saved(_linked(near.union(star).distinct(), docs, sets, "text", width, threshold), "links")
-    classes = saved(_classes(links), "classes")
-    apart = _apart(left, classes)
-    if not apart.isEmpty():
-        more = _linked(apart, docs, sets, "text", width, threshold)
-        classes = saved(_classes(links.union(more)), "classes")
+    crowded = saved(many.join(short, ["v", "spare"], "left_semi").select("sig", "v"), "crowd-members")
+    pairs = saved(near, "candidate-pairs")
+    wanted = pairs.select(F.col("a").alias("v")).union(pairs.select("b")).union(crowded.select("v"))
+    features = saved(_features(wanted, docs, sets, width), "candidate-sets")
+    links = _linked(pairs, features, threshold)
+    if not crowded.isEmpty():
+        links = links.union(_linked_in_blocks(crowded, features, threshold, block))
+    links = saved(links, "links")
+    vertices = links.select(F.col("a").alias("v")).union(links.select("b"))
+    classes = connected_components(vertices, links).withColumnRenamed("component", "class")
 
     # A text without shingles has no set; its row stays alone.
     joined = sets.join(classes, "v", "left").select("id", "n", F.coalesce("class", "v").alias("class"))
@@ -198,21 +257,3 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 def _schema_of(docs: DataFrame) -> str:
     return f"id {docs.schema['id'].dataType.simpleString()}, v long, n long"
 
-
-def _classes(links: DataFrame) -> DataFrame:
-    vertices = links.select(F.col("a").alias("v")).union(links.select("b"))
-    return connected_components(vertices, links).withColumnRenamed("component", "class")
-
-
-def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one crowd that no link connects yet.
-
-    One side of each such pair is outside the crowd's largest class, so only
-    those members meet the others."""
-    rows = saved(members.join(classes, "v", "left").select("sig", "v", F.coalesce("class", "v").alias("class")), "crowd-classes")
-    counts = rows.groupBy("sig", "class").count()
-    main = counts.groupBy("sig").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    split = rows.join(main, "sig")
-    outside = split.where("class <> main").select("sig", F.col("v").alias("w"), F.col("class").alias("other"))
-    pairs = outside.join(split, "sig").where("class <> other")
-    return pairs.select(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b")).distinct()
