@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.llm.forest import spanning_edges, square
 from newsflow.llm.shingles import mix, shingle_sets
 from newsflow.llm.store import saved
 from newsflow.operators.graph import connected_components
@@ -194,22 +195,9 @@ def links_between(left: pd.DataFrame, right: pd.DataFrame, same: bool, threshold
     for p, q in zip(at_a.tolist(), at_b.tolist()):
         common[np.ix_(owner_a[from_a[p] : to_a[p]], owner_b[from_b[q] : to_b[q]])] += 1
     linked = common >= threshold * (na[:, None] + nb[None, :] - common)
-    if not same:  # one square matrix over the members of both blocks
-        n = len(left)
-        whole = np.zeros((n + len(right),) * 2, bool)
-        whole[:n, n:], whole[n:, :n] = linked, linked.T
-        linked = whole
+    linked = linked if same else square(linked)
     ids = (left if same else pd.concat([left, right])).v.to_numpy(np.int64)
-    edges, new = [], np.ones(len(ids), bool)
-    for root in range(len(ids)):
-        if new[root]:
-            new[root], ahead = False, [root]
-            while ahead:
-                reached = np.flatnonzero(linked[ahead.pop()] & new)
-                new[reached] = False
-                ahead += reached.tolist()
-                edges += [(ids[root], ids[m]) for m in reached]
-    return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+    return pd.DataFrame(spanning_edges(linked, ids), columns=["a", "b"], dtype="int64")
 
 
 def near_duplicate_classes(
