@@ -98,8 +98,14 @@ def write(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url",
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            block, size = [], 0
             for text in record_chunks(rows, date):
-                yield pd.DataFrame({"value": [text]})
+                block.append(text)
+                size += len(text)
+                if size >= CHUNK_CHARS:
+                    yield pd.DataFrame({"value": block})
+                    block, size = [], 0
+            yield pd.DataFrame({"value": block}, dtype=str)
 
     stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("").alias("payload")
     rows = pages.join(wanted, "id").select(F.col("id_text").alias("id"), "url", stored, "bytes", "digest", F.col("refers_to").cast("string").alias("refers_to"))
