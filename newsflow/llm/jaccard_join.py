@@ -166,7 +166,11 @@ def _linked(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFram
 def _linked_in_blocks(members: DataFrame, features: DataFrame, threshold: float, block: int) -> DataFrame:
     """A spanning forest of the links among sets that share crowds."""
     first = members.groupBy("sig").agg(F.min("v").alias("a"))
-    gathered = connected_components(members.select("v"), members.join(first, "sig").select("a", F.col("v").alias("b")))
+    # A set joins the smallest first member of its crowds, and so do their other
+    # first members, of which there are few.
+    led = members.join(first, "sig").groupBy("v").agg(F.min("a").alias("a"), F.collect_set("a").alias("others"))
+    edges = led.select("a", F.explode(F.array_union(F.array("v"), "others")).alias("b")).where("a <> b").distinct()
+    gathered = connected_components(members.select("v"), edges)
     blocks = gathered.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = gathered.join(blocks, "component").withColumn("own", F.expr("cast(pmod(xxhash64(v), blocks) as int)"))
     met = placed.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
