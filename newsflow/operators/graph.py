@@ -24,7 +24,7 @@ def _both_directions(edges: DataFrame, src: str, dst: str, *extra) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "a", dst: str = "b",
-                         rounds_per_batch: int = 3, max_batches: int = 100) -> DataFrame:
+                         rounds_per_batch: int = 3) -> DataFrame:
     """Component label of every vertex: the smallest vertex id reachable.
 
     Each round a vertex takes the smallest label among itself and its
@@ -34,7 +34,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     checkpoint_root(vertices.sparkSession)
     adj = materialize(_both_directions(edges, src, dst).distinct())
     labels = materialize(vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct())
-    for _ in range(max_batches):
+    while True:
         new = labels
         for _ in range(rounds_per_batch):
             from_nbrs = adj.join(new.withColumnRenamed("v", "u"), "u").select("v", "label")
@@ -55,7 +55,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "a", dst: str = "b", weight: str = "w",
-             damping: float = 0.85, rel_error: float = 1e-6, rounds_per_batch: int = 10, max_batches: int = 60) -> DataFrame:
+             damping: float = 0.85, rel_error: float = 1e-6, rounds_per_batch: int = 10) -> DataFrame:
     """Weighted PageRank on an undirected graph.
 
     rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u) w(u,v)/W(u) + D/N)
@@ -88,7 +88,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str
     base = (1.0 - damping) / n + damping * (k * r_iso) / n
     start = (1.0 - k * r_iso) / max(n - k, 1)
     ranks = materialize(linked.select("v", F.lit(start).alias("rank")))
-    for _ in range(max_batches):
+    while True:
         new = ranks
         for _ in range(rounds_per_batch):
             contrib = trans.join(new.withColumnRenamed("v", "u"), "u").groupBy("v").agg(

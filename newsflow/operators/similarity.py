@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import let, lower_tokens
+from newsflow.session import saved
 
 PRIME = 2147483647  # 2^31 - 1
 
@@ -103,7 +104,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, text: str = "s
                          bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
     """(id_a, id_b, similarity) for id_a < id_b with exact Jaccard similarity
     of their shingle sets >= ``threshold``, found through LSH candidates."""
-    groups = _groups(shingle_sets(docs, text)).persist()
+    groups = saved(_groups(shingle_sets(docs, text)), "shingle-groups")
     reps = groups.where(F.col("id") == F.col("rep")).select("rep", "sh")
     cand = candidate_pairs(reps, bands, rows, seed)
     sa = reps.select(F.col("rep").alias("id_a"), F.col("sh").alias("sa"))
@@ -133,7 +134,7 @@ def near_duplicate_edges(docs: DataFrame, threshold: float = 0.8, text: str = "s
     """Vertices and a spanning edge set of the near-duplicate graph without
     enumerating pairs inside groups of copies: each copy links to its
     representative, and representatives link by verified similarity."""
-    groups = _groups(shingle_sets(docs, text)).persist()
+    groups = saved(_groups(shingle_sets(docs, text)), "shingle-groups")
     reps = groups.where(F.col("id") == F.col("rep")).select("rep", "sh")
     cand = candidate_pairs(reps, bands, rows, seed)
     sa = reps.select(F.col("rep").alias("id_a"), F.col("sh").alias("sa"))

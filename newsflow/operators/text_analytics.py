@@ -12,6 +12,7 @@ from newsflow.operators.current import ROW_KEY, FEED_ORDER
 from newsflow.operators.dictionaries import compile_gazetteer, compile_lexicon
 from newsflow.operators.entities import KEYWORD_TAGS, keyword_tokens, spans_column
 from newsflow.operators.topics import with_topic
+from newsflow.session import saved
 
 
 def unordered_pairs(values: Column) -> Column:
@@ -84,11 +85,11 @@ def keyword_occurrences(current: DataFrame, lexicon: DataFrame, tags=KEYWORD_TAG
 def keyword_tfidf(current: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` terms of each summary by tf * ln(N / df), ties by term.
 
-    N is a single scalar count (the documents are cached by that count and
-    reused); document frequencies are a group-by on the term joined back
+    N is a single scalar count (of documents that are saved once and reused); document frequencies are a group-by on the term joined back
     (AQE splits a hot term's partition if it is skewed).
     """
-    docs = current.where(~is_blank_text(F.col("summary"))).select("id", "summary").persist()
+    docs = current.where(~is_blank_text(F.col("summary"))).select("id", "summary")
+    docs = saved(docs, "summaries")
     n_docs = docs.count()
     terms = docs.select("id", F.explode(lower_tokens("summary")).alias("term"))
     tf = terms.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))

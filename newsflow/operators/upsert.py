@@ -11,8 +11,6 @@ changes nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,27 +29,20 @@ def run_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_runs(spark: SparkSession, articles: DataFrame, table: str, runs_per_batch: int = 50) -> DataFrame:
+def upsert_runs(spark: SparkSession, articles: DataFrame, table: str) -> DataFrame:
     """Merge every run not yet merged into the landed table at ``table``.
 
-    Progress is a small log of merged run ids beside the table; after a stop
-    the next call resumes with the first unmerged run, and runs already
-    merged are skipped.  Runs are merged in batches of ``runs_per_batch`` in
-    run order.  Returns the landed table.
+    Progress is a log of merged run ids beside the table.  All pending runs
+    are merged in one pass, which the merge rule allows in any order; after a
+    stop the next call merges them again without effect on the result.
     """
     log_path = table.rstrip("/") + "_runs"
-    runs = articles.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
     if merge.exists(spark, log_path):
-        runs = runs.join(spark.read.parquet(log_path).select("run_id"), "run_id", "left_anti")
-    pending = [r["run_id"] for r in runs.orderBy("run_start", "run_id").collect()]
-    keep = [c for c in LANDED if c != "run_id"] + ["run_id", "run_start", "page_offset", "position"]
-    for i in range(0, len(pending), runs_per_batch):
-        batch_runs = pending[i:i + runs_per_batch]
-        rows = run_versions(articles.where(F.col("run_id").isin(batch_runs)))
-        rows = rows.select(*keep, "neg_offset", "neg_position")
-        merge.merge(spark, table, rows, ["id"], VERSION_ORDER, keep="max")
-        done = spark.createDataFrame([(int(r),) for r in batch_runs], "run_id bigint")
-        done.write.mode("append").parquet(log_path)
+        merged = spark.read.schema("run_id bigint").parquet(log_path)
+        articles = articles.join(merged, "run_id", "left_anti")
+    keep = [*LANDED, "run_start", "neg_offset", "neg_position"]
+    merge.merge(table, run_versions(articles).select(*keep), ["id"], VERSION_ORDER, keep="max")
+    articles.select("run_id").distinct().write.mode("append").parquet(log_path)
     return merge.read(spark, table).select(*LANDED)
 
 
@@ -60,6 +51,3 @@ def landed_versions(articles: DataFrame) -> DataFrame:
     rows = run_versions(articles)
     return merge.best_versions(rows, ["id"], VERSION_ORDER, "max").select(*LANDED)
 
-
-def new_table_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -64,9 +64,10 @@ def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
     late = os.path.join(root, "late")
     stream = jobs.table_stream(spark, table_path(base, "articles"), max_files_per_trigger=1)
     _run(jobs.late_rows(stream, late, os.path.join(root, "timely"), os.path.join(root, "checkpoint")))
+    columns = "id bigint, run_id bigint, page_offset bigint, position int, lateness_days double"
     if not merge.exists(spark, late):
-        return spark.createDataFrame([], "id bigint, run_id bigint, page_offset bigint, position int, lateness_days double")
-    return spark.read.parquet(late).select("id", "run_id", "page_offset", "position", "lateness_days")
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(late)  # without late rows there is no file to take a schema from
 
 
 def stream_topic_trend(spark: SparkSession, base: str) -> DataFrame:

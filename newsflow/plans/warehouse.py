@@ -12,7 +12,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from newsflow.operators.current import latest_versions
 from newsflow.operators.curate import curated_articles as build_curated
 from newsflow.operators.curate import preview
 from newsflow.operators.topics import TOKEN, with_topic
-from newsflow.session import work_dir
+from newsflow.session import saved, work_dir
 from newsflow.sources import archive, catalog
 from newsflow.sources.landing import LANDED_ARTICLE_SCHEMA, conform, read_landing, write_landing
 from newsflow.sources.tables import Tables
@@ -60,7 +59,7 @@ def topic_trend_month_of_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
-    c = curated(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    c = saved(curated(spark, base).select("published_at", "category"), "trend-rows")
     return rep.topic_trend_monthly(c, star.dim_category(c))
 
 
@@ -87,7 +86,7 @@ def active_sources(spark: SparkSession, base: str) -> DataFrame:
 def influential_sources(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     fan = latest_versions(t.articles).select("news_site", F.explode("authors").alias("_a"))
-    fan = fan.persist(StorageLevel.MEMORY_AND_DISK)
+    fan = saved(fan.select("news_site"), "site-rows")
     return rep.influential_sources(fan, star.dim_site(fan))
 
 
@@ -131,13 +130,13 @@ def dim_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, base: str, totals: str = "cells") -> dict[str, DataFrame]:
-    c = curated(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    c = saved(curated(spark, base).select("author_name", "news_site", "category"), "star-rows")
     dims = {
         "dim_author": star.dim_author(c),
         "dim_site": star.dim_site(c),
         "dim_category": star.dim_category(c),
     }
-    dims = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in dims.items()}
+    dims = {k: saved(v, k) for k, v in dims.items()}
     fact = star.fact_news(c, dims["dim_author"], dims["dim_site"], dims["dim_category"], totals=totals)
     return {**dims, "fact_news": fact, "curated": c}
 
@@ -201,16 +200,17 @@ def refresh(
 ) -> RefreshResult:
     """Rebuild curated rows, archive, star schema and reports in one run.
 
-    The curated rows are computed once and persisted before the first
-    action; every output below reads that snapshot, so fact keys resolve in
+    The curated rows are computed once and saved before the first sink; every output below reads that snapshot, so fact keys resolve in
     the dimensions written in the same run.  Rerunning on the same input
     rewrites identical tables.
     """
     current = latest_versions(articles)
-    cur = build_curated(current, taxonomy, gazetteer, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = saved(build_curated(current, taxonomy, gazetteer, lexicon), "curated")
+    archive_path = os.path.join(out_dir, "archive")
+    if cur.isEmpty():  # an empty delivery must not replace what earlier runs stored
+        return RefreshResult(cur, archive_path, database, 0)
     cur.createOrReplaceTempView(CURATED_VIEW)
     catalog.ensure_database(spark, database, os.path.join(out_dir, "warehouse"))
-    archive_path = os.path.join(out_dir, "archive")
 
     # Independent sinks run as concurrent Spark jobs; the fact is written
     # only after all three dimensions are stored.
@@ -307,7 +307,7 @@ def star_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_append(spark: SparkSession, base: str, runs: int = 2) -> DataFrame:
     """The stored fact after ``runs`` identical appends into an empty table."""
-    fact = _star(spark, base)["fact_news"].persist(StorageLevel.MEMORY_AND_DISK)
+    fact = saved(_star(spark, base)["fact_news"], "fact")
     db = _job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "fact"), "warehouse"))
     for _ in range(runs):

@@ -1,40 +1,23 @@
 """Keyed merges into a Parquet table: upserts without a table format.
 
-The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.  A
-merge reads only the buckets its updates touch (partition pruning), keeps
-for every key the best version under an order (greatest or smallest), writes
-the merged buckets to a staging folder and swaps them in with a dynamic
-partition overwrite, which replaces exactly those bucket folders.  The rule
-"best version wins" makes a merge idempotent and independent of the order in
-which batches arrive: re-merging a batch changes nothing.
+A merge appends the best versions among its updates; reading keeps, for every
+key, the best version of all that were appended (greatest or smallest under
+the merge's order).  An append is one atomic commit, so a stop leaves the
+table as it was and the merge can simply run again: the rule makes merges
+idempotent and independent of the order in which batches arrive.  A merge
+costs as much as its updates, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
 
-def _fs(spark: SparkSession, path: str):
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def best_versions(rows: DataFrame, key: list[str], order: list[str], keep: str = "max") -> DataFrame:
@@ -45,31 +28,17 @@ def best_versions(rows: DataFrame, key: list[str], order: list[str], keep: str =
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def merge(spark: SparkSession, path: str, updates: DataFrame, key: list[str], order: list[str],
-          keep: str = "max", buckets: int = 64) -> None:
-    """Merge ``updates`` into the table at ``path`` by ``key``."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    fresh = best_versions(updates, key, order, keep).withColumn(BUCKET, bucket)
-    if exists(spark, path):
-        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        merged = best_versions(current.unionByName(fresh), key, order, keep)
-    else:
-        merged = fresh
-    staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    try:
-        (
-            spark.read.parquet(staging).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        _remove_own(spark, staging)
+def merge(path: str, updates: DataFrame, key: list[str], order: list[str], keep: str = "max") -> None:
+    """Merge ``updates`` into the table at ``path`` by ``key``; an empty
+    update of a new table creates it without rows."""
+    fresh = best_versions(updates, key, order, keep)
+    rule = {"_key": F.struct(*key), "_order": F.struct(*order), "_keep": F.lit(keep)}
+    fresh.withColumns(rule).write.mode("append").parquet(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    """The best version of every key."""
+    rows = spark.read.parquet(path)
+    row = F.struct(*[c for c in rows.columns if c not in ("_key", "_order", "_keep")])
+    best = F.when(F.first("_keep") == "max", F.max_by(row, "_order")).otherwise(F.min_by(row, "_order"))
+    return rows.groupBy("_key").agg(best.alias("row")).select("row.*")

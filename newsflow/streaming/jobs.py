@@ -62,7 +62,7 @@ def feed_ingest(pages: DataFrame, target: str, checkpoint: str, resource: str =
             "id", "title", "news_site", "summary", "published_at", "updated_at", "type",
             "page_id", "position", "requested_at",
         )
-        merge.merge(batch.sparkSession, target, recs, ["id"], ["requested_at", "page_id", "position"], keep="min")
+        merge.merge(target, recs, ["id"], ["requested_at", "page_id", "position"], keep="min")
 
     return _start(pages, land, checkpoint, trigger)
 
@@ -73,7 +73,7 @@ def dedup_articles(articles: DataFrame, target: str, checkpoint: str, trigger: d
 
     def land(batch: DataFrame, epoch: int) -> None:
         rows = batch.select("id", *[c for c in FEED_ORDER], "title", "summary", "updated_at")
-        merge.merge(batch.sparkSession, target, rows, ["id"], FEED_ORDER, keep="min")
+        merge.merge(target, rows, ["id"], FEED_ORDER, keep="min")
 
     return _start(articles, land, checkpoint, trigger)
 
@@ -89,13 +89,13 @@ def upsert_landing(articles: DataFrame, target: str, runs: str, checkpoint: str,
     def land(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         starts = batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
-        merge.merge(spark, runs, starts, ["run_id"], ["run_start"], keep="min", buckets=8)
+        merge.merge(runs, starts, ["run_id"], ["run_start"], keep="min")
         known = merge.read(spark, runs)
         rows = batch.join(known, "run_id").select(
             *[c for c in LANDED if c != "run_id"], "run_id", "run_start",
             (-F.col("page_offset")).alias("neg_offset"), (-F.col("position").cast("long")).alias("neg_position"),
         )
-        merge.merge(spark, target, rows, ["id"], VERSION_ORDER, keep="max")
+        merge.merge(target, rows, ["id"], VERSION_ORDER, keep="max")
 
     return _start(articles, land, checkpoint, trigger)
 
@@ -110,7 +110,7 @@ def site_daily_counts(articles: DataFrame, target: str, checkpoint: str, trigger
     counts = articles.groupBy(F.to_date("fetched_at").alias("day"), "news_site").agg(F.count(F.lit(1)).alias("n"))
 
     def land(batch: DataFrame, epoch: int) -> None:
-        merge.merge(batch.sparkSession, target, batch, ["day", "news_site"], ["n"], keep="max", buckets=8)
+        merge.merge(target, batch, ["day", "news_site"], ["n"], keep="max")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(land).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -153,7 +153,7 @@ def topic_trend(articles: DataFrame, taxonomy: DataFrame, firsts: str, trend: st
         spark = batch.sparkSession
         rows = with_topic(batch.select("id", *FEED_ORDER, "summary", "published_at"), cats)
         rows = rows.select("id", *FEED_ORDER, month_start(parse_instant("published_at")).alias("month"), "category")
-        merge.merge(spark, firsts, rows, ["id"], FEED_ORDER, keep="min")
+        merge.merge(firsts, rows, ["id"], FEED_ORDER, keep="min")
         trend_from(spark, firsts).write.mode("overwrite").parquet(trend)
 
     return _start(articles, land, checkpoint, trigger)

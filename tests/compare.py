@@ -43,8 +43,24 @@ def norm(v):
     return v
 
 
+class Rows(Counter):
+    """A multiset of rows; floats may differ in their last digits."""
+
+    def __eq__(self, other):
+        mine, theirs = sorted((self - other).elements(), key=repr), sorted((other - self).elements(), key=repr)
+        return len(mine) == len(theirs) and all(map(close, mine, theirs))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8)
+    return a == b
+
+
 def spark_rows(df) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+    return Rows(tuple(norm(x) for x in r) for r in df.collect())
 
 
 def duck_rows(con, sql: str) -> Counter:
