@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.forest import spanning_edges, square
-from newsflow.llm.store import saved
 from newsflow.llm.vectors import matrix, sample, usable
 from newsflow.operators.graph import connected_components
-from newsflow.session import ship_package
+from newsflow.session import saved, ship_package
 
 # Bits of a block's number within its partition, and bits that each split resolves.
 PLACE_BITS, SPLIT_BITS = 20, 5

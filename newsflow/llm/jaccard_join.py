@@ -35,9 +35,8 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.forest import spanning_edges, square
 from newsflow.llm.shingles import mix, shingle_sets
-from newsflow.llm.store import saved
 from newsflow.operators.graph import connected_components
-from newsflow.session import ship_package
+from newsflow.session import saved, ship_package
 
 # Sets up to this size are in one band, where each feature is a part of its own.
 SMALL_SET = 64

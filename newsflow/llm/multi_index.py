@@ -20,9 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.store import saved
 from newsflow.llm.vectors import matrix, sample, usable
-from newsflow.session import ship_package
+from newsflow.session import saved, ship_package
 
 
 def centroids(vectors: np.ndarray, count: int, rounds: int = 25) -> np.ndarray:

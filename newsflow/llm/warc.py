@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.store import saved
-from newsflow.session import ship_package, work_dir
+from newsflow.session import saved, ship_package, work_dir
 
 CHUNK_CHARS = 1 << 20
 END = "\r\n"
