@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# White space as Unicode has it, no-break spaces included.
+WHITE_SPACE = r"(?U)\s"
 
 
 def tokens(text: Column | str) -> Column:
@@ -29,9 +31,14 @@ def is_blank_text(text: Column | str) -> Column:
     return col.isNull() | (col == F.lit(""))
 
 
+def is_white_space(col: Column) -> Column:
+    """True for text of white space only, the empty text included."""
+    return col.rlike(f"^{WHITE_SPACE}*$")
+
+
 def collapse_spaces(col: Column) -> Column:
     """Lower-case, collapse white space runs to one space and trim."""
-    return F.trim(F.regexp_replace(F.lower(col), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(col), WHITE_SPACE + "+", " "))
 
 
 def sorted_join(values: Column, empty: str = "None") -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.functions.text import collapse_spaces
-from newsflow.functions.times import parse_instant
+from newsflow.functions.text import collapse_spaces, is_white_space
+from newsflow.functions.times import month_start, parse_instant
 from newsflow.operators.current import ROW_KEY
 from newsflow.session import ship_package
 
@@ -28,14 +28,14 @@ def validation_reasons(articles: DataFrame) -> DataFrame:
     rows = articles.dropDuplicates(ROW_KEY)
     s = F.col("summary")
     checks = [
-        ("no_summary", s.isNull() | s.rlike(r"^\s*$") | (s == "None")),
+        ("no_summary", s.isNull() | is_white_space(s) | (s == "None")),
         ("bad_published_at", parse_instant("published_at").isNull()),
-        ("no_site", F.col("news_site").isNull() | F.col("news_site").rlike(r"^\s*$")),
+        ("no_site", F.col("news_site").isNull() | is_white_space(F.col("news_site"))),
         ("no_authors", F.col("authors").isNull() | (F.size("authors") == 0)),
         (
             "blank_author",
             F.coalesce(
-                F.exists("authors", lambda a: a["name"].isNull() | a["name"].rlike(r"^\s*$")), F.lit(False)
+                F.exists("authors", lambda a: a["name"].isNull() | is_white_space(a["name"])), F.lit(False)
             ),
         ),
         ("bad_type", F.col("type").isNull() | ~F.col("type").isin(*VALID_TYPES)),
@@ -70,7 +70,7 @@ def blank_fields(current: DataFrame, fields=("title", "summary", "news_site", "p
         return (
             F.when(col.isNull(), "null")
             .when(col == "", "empty")
-            .when(col.rlike(r"^\s+$"), "blank")
+            .when(is_white_space(col), "blank")
             .when(col == "None", "none_text")
         )
 
@@ -151,7 +151,8 @@ def lower_median(rows: DataFrame, group: str, value: str, accuracy: int = 10_000
     n/accuracy) at ranks 0.5 -/+ 2/accuracy: the true median lies between
     those two values.  Pass 2 counts the values below the lower bound and
     keeps only the values inside the bracket (about 4/accuracy of each
-    group), among which the median is picked by its exact rank.
+    group).  Those are counted per distinct value, so a value that most rows
+    of a group share is one row, and a running sum finds the median's rank.
     """
     eps = 2.0 / accuracy
     bounds = rows.groupBy(group).agg(
@@ -161,11 +162,12 @@ def lower_median(rows: DataFrame, group: str, value: str, accuracy: int = 10_000
     tagged = rows.join(bounds, rows[group].eqNullSafe(bounds["_g"])).select("_g", "_n", "_lo", "_hi", F.col(value).alias("_v"))
     below = tagged.groupBy(F.col("_g").alias("_g2")).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
     inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    joined = inside.join(below, inside["_g"].eqNullSafe(below["_g2"])).select("_g", "_n", "_below", "_v")
+    counted = inside.groupBy("_g", "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    joined = counted.join(below, counted["_g"].eqNullSafe(below["_g2"])).select("_g", "_n", "_below", "_v", "_c")
     w = Window.partitionBy("_g").orderBy("_v")
-    ranked = joined.withColumn("_r", F.row_number().over(w))
-    k = F.ceil(F.col("_n") / 2)
-    return ranked.where(F.col("_below") + F.col("_r") == k).select("_g", F.col("_v").alias("median_lag"))
+    last = F.col("_below") + F.sum("_c").over(w)
+    ranked = joined.select("_g", "_v", "_c", last.alias("_last"), F.ceil(F.col("_n") / 2).alias("_k"))
+    return ranked.where("_k > _last - _c and _k <= _last").select("_g", F.col("_v").alias("median_lag"))
 
 
 def ingestion_lateness(first_rows: DataFrame, late_days: float = 30.0) -> DataFrame:
@@ -212,19 +214,29 @@ def event_coverage(current: DataFrame) -> DataFrame:
 
 def latest_editor_labels(editor_labels: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """Per article, the label of its latest editor row (ties: smallest
-    editor), trimmed and lower-cased; null labels are ignored and, with
-    ``categories``, labels that are not a category are dropped."""
-    rows = editor_labels.where(F.col("label").isNotNull()).select(
-        "article_id", "editor", "labeled_at", F.lower(F.trim("label")).alias("label")
-    )
+    editor), trimmed and lower-cased.  An article whose latest row has no
+    label, or with ``categories`` one that is not a category, has none."""
+    rows = editor_labels.select("article_id", "editor", "labeled_at", F.lower(F.trim("label")).alias("label"))
     w = Window.partitionBy("article_id").orderBy(F.desc("labeled_at"), F.asc("editor"))
-    picked = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    picked = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 and label is not null").drop("_rn")
     if categories is not None:
         cats = categories.select(F.lower(F.trim("category")).alias("label")).distinct()
         picked = picked.join(F.broadcast(cats), "label", "left_semi")
     return picked.select("article_id", "label")
 
 
+def editor_label_coverage(current: DataFrame, editor_labels: DataFrame) -> DataFrame:
+    """Per site and publication month: articles, those with an editor label
+    that is more than white space, and their share."""
+    labelled = editor_labels.where(F.col("label").isNotNull() & ~is_white_space(F.col("label")))
+    labelled = labelled.select(F.col("article_id").alias("id"), F.lit(1).alias("labelled")).distinct()
+    rows = current.select("id", "news_site", month_start(parse_instant("published_at")).alias("month"))
+    counts = rows.join(labelled, "id", "left").groupBy("news_site", "month")
+    return counts.agg(F.count(F.lit(1)).alias("n"), F.count("labelled").alias("n_labelled")).withColumn(
+        "share", F.col("n_labelled") / F.col("n")
+    )
+
+
 def editor_disagreement(editor_labels: DataFrame) -> DataFrame:
     rows = editor_labels.where(F.col("label").isNotNull()).select(
         "article_id", "editor", "labeled_at", F.lower(F.trim("label")).alias("label")

@@ -31,15 +31,11 @@ def topic_trend_month_of_year(curated: DataFrame) -> DataFrame:
 def topic_trend_monthly(curated: DataFrame, dim_category: DataFrame | None = None) -> DataFrame:
     """Curated rows per calendar month (first instant, null when
     unparsable) and category, for categories of the category dimension."""
-    rows = curated
+    months = curated.select(month_start(parse_instant("published_at")).alias("month"), "category")
+    counts = months.groupBy("month", "category").agg(F.count(F.lit(1)).alias("n"))
     if dim_category is not None:
-        rows = rows.join(F.broadcast(dim_category.select("category")), "category", "left_semi")
-    return (
-        rows.select(month_start(parse_instant("published_at")).alias("month"), "category")
-        .groupBy("month", "category")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.asc_nulls_first("month"), F.desc("n"), "category")
-    )
+        counts = counts.join(dim_category.select("category"), "category", "left_semi").select("month", "category", "n")
+    return counts.orderBy(F.asc_nulls_first("month"), F.desc("n"), "category")
 
 
 def topic_trend_by_article(labelled_current: DataFrame) -> DataFrame:
@@ -95,8 +91,8 @@ def active_sources(curated: DataFrame) -> DataFrame:
 
 def influential_sources(curated: DataFrame, dim_site: DataFrame) -> DataFrame:
     """Rows per news site that is a member of the site dimension."""
-    rows = curated.join(dim_site.select("news_site"), "news_site", "left_semi")
-    return rows.groupBy("news_site").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "news_site")
+    counts = curated.groupBy("news_site").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(dim_site.select("news_site"), "news_site", "left_semi").orderBy(F.desc("n"), "news_site")
 
 
 def active_sources_by_article(current: DataFrame) -> DataFrame:
@@ -104,6 +100,15 @@ def active_sources_by_article(current: DataFrame) -> DataFrame:
     return current.groupBy("news_site").agg(F.countDistinct("id").alias("n"))
 
 
+def author_topic_profile(labelled: DataFrame) -> DataFrame:
+    """Per author name, distinct articles of each category and their share of
+    the author's articles.  Reads id, authors and category of articles."""
+    names = F.array_distinct(F.transform("authors", lambda a: a["name"]))
+    rows = labelled.select("category", F.explode(names).alias("author_name")).where("author_name is not null")
+    counts = rows.groupBy("author_name", "category").agg(F.count(F.lit(1)).alias("n_articles"))
+    return counts.withColumn("share", F.col("n_articles") / F.sum("n_articles").over(Window.partitionBy("author_name")))
+
+
 def site_category_share(labelled_current: DataFrame) -> DataFrame:
     """Per site, distinct articles per category and their share of the site."""
     counts = labelled_current.groupBy("news_site", "category").agg(F.countDistinct("id").alias("n"))

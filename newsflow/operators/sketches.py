@@ -9,7 +9,7 @@ and never ship their distinct values through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT_BELOW = 1000
@@ -56,19 +56,20 @@ def top_counts(values: DataFrame, value: str, k: int = 20) -> DataFrame:
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample keeping each row with probability
-    ``fraction`` in every stratum.
+    """``fraction`` of every stratum's rows, rounded up, the same on every run.
 
-    The decision is a hash of (seed, key), so it does not depend on how the
-    data is partitioned or ordered and needs no shuffle, no per-stratum
-    fractions on the driver and no stratum in one task.
+    Each stratum gives its rows with the smallest hashes of (seed, key).  Hash
+    ranges are counted first; that tells how many rows each range gives, so
+    rows are ranked within a range and no task holds a whole stratum.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    u = _unit_hash(F.col(key), seed)
-    return rows.where(u < F.lit(fraction)).withColumn("stratum", F.col(stratum))
-
-
-def _unit_hash(col: Column, seed: int) -> Column:
-    h = F.xxhash64(F.lit(seed), col)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), key)).withColumn("_range", F.shiftright("_h", 48))
+    counts = hashed.groupBy(F.col(stratum).alias("_s"), F.col("_range").alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
+    each = Window.partitionBy("_s")
+    before = F.sum("_n").over(each.orderBy("_r")) - F.col("_n")
+    wanted = F.ceil(F.sum("_n").over(each) * F.lit(fraction))
+    quota = counts.select("_s", "_r", (wanted - before).alias("_quota")).where("_quota > 0")
+    given = hashed.join(quota, hashed[stratum].eqNullSafe(quota["_s"]) & (hashed["_range"] == quota["_r"]))
+    rank = F.row_number().over(Window.partitionBy("_s", "_r").orderBy("_h", key))
+    return given.withColumn("_rank", rank).where("_rank <= _quota").select(*rows.columns, F.col(stratum).alias("stratum"))

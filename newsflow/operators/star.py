@@ -2,9 +2,9 @@
 
 Dimension keys number the distinct names 1..n in ascending order, null
 first, then by code point.  A global ``row_number`` would pull every name
-into one task; instead the names are range-partitioned (sampled
-boundaries), materialised so the boundaries stay fixed, sorted within each
-partition, and numbered by partition offset plus position.  Only a
+into one task; instead the distinct names are written once, range-partitioned
+(sampled boundaries), materialised so the boundaries stay fixed, sorted within
+each partition, and numbered by partition offset plus position.  Only a
 per-partition count table (one row per partition) is broadcast.
 
 The fact's per-category and per-site totals are group-by counts joined back,
@@ -14,28 +14,20 @@ category.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.session import checkpoint_root, materialize
-
-ROWS_PER_KEY_PARTITION = 2_000_000
+from newsflow.session import materialize, saved
 
 
-def dense_keys(values: DataFrame, name: str, key: str, rows_per_partition: int = ROWS_PER_KEY_PARTITION) -> DataFrame:
+def dense_keys(values: DataFrame, name: str, key: str, partitions: int | None = None) -> DataFrame:
     """Distinct ``name`` values numbered 1..n (nulls first, then code point)
-    as ``key int``; columns (key, name)."""
-    distinct = values.select(name).distinct()
-    n = distinct.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
+    as ``key int``; columns (key, name).  Spark chooses the number of sorted
+    ranges unless ``partitions`` gives it."""
+    distinct = saved(values.select(name).distinct(), "distinct-names")
     order = F.col(name).asc_nulls_first()
-    if parts == 1:
-        ordered = distinct.repartition(1).sortWithinPartitions(order)
-        return ordered.select((F.monotonically_increasing_id() + 1).cast("int").alias(key), name)
-    checkpoint_root(values.sparkSession)
-    ranged = materialize(distinct.repartitionByRange(parts, order).sortWithinPartitions(order))
+    ranges = [order] if partitions is None else [partitions, order]
+    ranged = materialize(distinct.repartitionByRange(*ranges).sortWithinPartitions(order))
     local = ranged.select(
         name,
         F.spark_partition_id().alias("_p"),
@@ -73,19 +65,23 @@ def fact_news(
     Rows with a null author or site are left out; names map to keys by exact
     equality.  ``totals="cells"`` makes n_category / n_site the number of
     fact rows sharing the key; ``totals="rows"`` makes them the number of
-    news rows.  Joins to the dimensions are left to AQE, which broadcasts a
-    dimension only when its measured size is under the threshold.
+    news rows.  Rows are counted by name before the keys are looked up, so a
+    busy author or site joins as a few rows.  Joins to the dimensions are left
+    to AQE, which broadcasts a dimension only when its measured size is under
+    the threshold.
     """
-    rows = curated.where(F.col("author_name").isNotNull() & F.col("news_site").isNotNull()).select(
-        "author_name", "news_site", "category"
-    )
+    return with_fact_totals(_keyed_counts(curated, dim_author, dim_site, dim_category, "inner"), totals)
+
+
+def _keyed_counts(curated: DataFrame, authors: DataFrame, dim_site: DataFrame, dim_category: DataFrame, how: str) -> DataFrame:
+    named = curated.where(F.col("author_name").isNotNull() & F.col("news_site").isNotNull())
+    counts = named.groupBy("author_name", "news_site", "category").agg(F.count(F.lit(1)).alias("n"))
     keyed = (
-        rows.join(dim_author.select("id_author", "author_name"), "author_name")
+        counts.join(authors.select("id_author", "author_name"), "author_name", how)
         .join(dim_site.select("id_site", "news_site"), "news_site")
-        .join(F.broadcast(dim_category.select("id_category", "category")), "category")
+        .join(dim_category.select("id_category", "category"), "category")
     )
-    cells = keyed.groupBy("id_author", "id_site", "id_category").agg(F.count(F.lit(1)).alias("n_news"))
-    return with_fact_totals(cells, totals)
+    return keyed.groupBy("id_author", "id_site", "id_category").agg(F.sum("n").alias("n_news"))
 
 
 def with_fact_totals(cells: DataFrame, totals: str = "cells") -> DataFrame:
@@ -106,15 +102,8 @@ def with_fact_totals(cells: DataFrame, totals: str = "cells") -> DataFrame:
 
 def fact_with_author_keys(curated: DataFrame, author_keys: DataFrame, dim_site: DataFrame, dim_category: DataFrame) -> DataFrame:
     """The fact with author keys looked up in an existing author table by
-    exact name; names it lacks get a null key."""
-    rows = curated.where(F.col("author_name").isNotNull() & F.col("news_site").isNotNull())
-    keyed = (
-        rows.join(author_keys.select("id_author", "author_name"), "author_name", "left")
-        .join(dim_site.select("id_site", "news_site"), "news_site")
-        .join(F.broadcast(dim_category.select("id_category", "category")), "category")
-    )
-    cells = keyed.groupBy("id_author", "id_site", "id_category").agg(F.count(F.lit(1)).alias("n_news"))
-    return with_fact_totals(cells)
+    exact name; all names that it lacks share the null key."""
+    return with_fact_totals(_keyed_counts(curated, author_keys, dim_site, dim_category, "left"))
 
 
 def key_violations(dims: dict[str, tuple[DataFrame, str, str]], fact: DataFrame, fact_name: str = "fact") -> DataFrame:

@@ -13,6 +13,6 @@ WITH last_run AS (
   UNION ALL SELECT id, 'updated_at', updated_at FROM cur
 ), s AS (
   SELECT id, field, CASE WHEN x IS NULL THEN 'null' WHEN x = '' THEN 'empty'
-    WHEN regexp_full_match(x, '\s+') THEN 'blank' WHEN x = 'None' THEN 'none_text' END AS spelling FROM v
+    WHEN regexp_full_match(x, '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') THEN 'blank' WHEN x = 'None' THEN 'none_text' END AS spelling FROM v
 )
 SELECT field, spelling, count(DISTINCT id) AS n FROM s WHERE spelling IS NOT NULL GROUP BY 1, 2

@@ -64,6 +64,12 @@ def event_coverage(spark: SparkSession, base: str) -> DataFrame:
     return q.event_coverage(latest_versions(Tables(spark, base).articles))
 
 
+def editor_label_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of current articles per site and month that editors labelled."""
+    t = Tables(spark, base)
+    return q.editor_label_coverage(latest_versions(t.articles), t.editor_labels)
+
+
 def editor_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return q.editor_disagreement(Tables(spark, base).editor_labels)
 

@@ -39,7 +39,7 @@ def approx_top_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stratified_sample_by_site(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of the current articles of every site, the same
+    """``fraction`` of the current articles of every site, the same
     rows on every run."""
     cur = latest_versions(Tables(spark, base).articles)
     return sk.stratified_sample(cur, "news_site", "id", fraction, seed).select(

@@ -20,10 +20,11 @@ from newsflow.operators import star
 from newsflow.operators.current import latest_versions
 from newsflow.operators.curate import curated_articles as build_curated
 from newsflow.operators.curate import preview
+from newsflow.operators.ingest import ingest
 from newsflow.operators.topics import TOKEN, with_topic
 from newsflow.session import saved, work_dir
 from newsflow.sources import archive, catalog
-from newsflow.sources.landing import LANDED_ARTICLE_SCHEMA, conform, read_landing, write_landing
+from newsflow.sources.landing import INGESTED_SCHEMA, LANDED_ARTICLE_SCHEMA, conform, read_landing, write_landing
 from newsflow.sources.tables import Tables
 
 CURATED_VIEW = "curated_articles"
@@ -49,7 +50,12 @@ def curated_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_preview(spark: SparkSession, base: str) -> DataFrame:
-    return preview(curated(spark, base)).select(
+    """The first ten curated rows; only their articles are enriched."""
+    t = Tables(spark, base)
+    current = latest_versions(t.articles)
+    first = preview(current.select("id", F.explode("authors").alias("_a")).select("id", F.col("_a.name").alias("author_name")))
+    few = current.join(saved(first.select("id").distinct(), "preview-ids"), "id", "left_semi")
+    return preview(build_curated(few, t.taxonomy, t.gazetteer, t.lexicon)).select(
         "id", "author_name", "news_site", "category", "entity_company", "key_words"
     )
 
@@ -59,8 +65,9 @@ def topic_trend_month_of_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
-    c = saved(curated(spark, base).select("published_at", "category"), "trend-rows")
-    return rep.topic_trend_monthly(c, star.dim_category(c))
+    """Curated rows per calendar month and category.  The category dimension
+    is built from these same rows, so each category is a member."""
+    return rep.topic_trend_monthly(curated(spark, base))
 
 
 def topic_trend_by_article(spark: SparkSession, base: str) -> DataFrame:
@@ -84,10 +91,9 @@ def active_sources(spark: SparkSession, base: str) -> DataFrame:
 
 
 def influential_sources(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    fan = latest_versions(t.articles).select("news_site", F.explode("authors").alias("_a"))
-    fan = saved(fan.select("news_site"), "site-rows")
-    return rep.influential_sources(fan, star.dim_site(fan))
+    """Curated rows per member of the site dimension, which is built from these
+    same rows; a null site matches no member."""
+    return active_sources(spark, base).where(F.col("news_site").isNotNull())
 
 
 def active_sources_by_article(spark: SparkSession, base: str) -> DataFrame:
@@ -117,16 +123,29 @@ def _names(spark: SparkSession, base: str) -> DataFrame:
     return _fanout(spark, base).select("author_name", "news_site")
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Overwrite the catalog table ``name`` and read it back."""
+    db = _job_database()
+    catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
+    catalog.save_table(rows, db, name)
+    return catalog.read_table(spark, db, name)
+
+
 def dim_author(spark: SparkSession, base: str) -> DataFrame:
-    return star.dim_author(_names(spark, base))
+    return _stored(spark, star.dim_author(_names(spark, base)), "dim_author")
 
 
 def dim_site(spark: SparkSession, base: str) -> DataFrame:
-    return star.dim_site(_names(spark, base))
+    return _stored(spark, star.dim_site(_names(spark, base)), "dim_site")
 
 
 def dim_category(spark: SparkSession, base: str) -> DataFrame:
-    return star.dim_category(curated(spark, base))
+    return _stored(spark, star.dim_category(curated(spark, base)), "dim_category")
+
+
+def author_topic_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How each author's current articles spread over the topics."""
+    return rep.author_topic_profile(labelled_current(spark, base))
 
 
 def _star(spark: SparkSession, base: str, totals: str = "cells") -> dict[str, DataFrame]:
@@ -197,20 +216,24 @@ def refresh(
     strict_dates: bool = False,
     dynamic_archive: bool = False,
     fact_mode: str = "overwrite",
+    one_version: bool = False,
 ) -> RefreshResult:
     """Rebuild curated rows, archive, star schema and reports in one run.
 
-    The curated rows are computed once and saved before the first sink; every output below reads that snapshot, so fact keys resolve in
-    the dimensions written in the same run.  Rerunning on the same input
-    rewrites identical tables.
+    The curated rows are computed once and saved before the first sink; every
+    output below reads that snapshot, so fact keys resolve in the dimensions
+    written in the same run.  Rerunning on the same input rewrites identical
+    tables.  ``one_version`` says that ``articles`` has one row for each id, as
+    an ingested landing does, so no version has to be chosen.
     """
-    current = latest_versions(articles)
+    current = articles if one_version else latest_versions(articles)
     cur = saved(build_curated(current, taxonomy, gazetteer, lexicon), "curated")
     archive_path = os.path.join(out_dir, "archive")
     if cur.isEmpty():  # an empty delivery must not replace what earlier runs stored
         return RefreshResult(cur, archive_path, database, 0)
     cur.createOrReplaceTempView(CURATED_VIEW)
     catalog.ensure_database(spark, database, os.path.join(out_dir, "warehouse"))
+    catalog.create_star(spark, database)
 
     # Independent sinks run as concurrent Spark jobs; the fact is written
     # only after all three dimensions are stored.
@@ -276,6 +299,35 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return result.curated
 
 
+def load_feed(
+    spark: SparkSession, pages: DataFrame, taxonomy: DataFrame, gazetteer: DataFrame, lexicon: DataFrame, out_dir: str, database: str
+) -> RefreshResult | None:
+    """Land feed responses as JSON Lines, read the landing back and refresh the
+    warehouse from it.  Without a usable record nothing is written, earlier
+    outputs stay, and the result is None."""
+    landing = os.path.join(out_dir, "landing")
+    if not ingest(pages, landing).written:
+        return None
+    landed = read_landing(spark, landing, INGESTED_SCHEMA)
+    return refresh(spark, landed, taxonomy, gazetteer, lexicon, out_dir, database, one_version=True)
+
+
+def named_fact(spark: SparkSession, database: str) -> DataFrame:
+    """The stored fact with names in place of keys."""
+    stored = catalog.read_star(spark, database)
+    fact = stored["fact_news"].join(stored["dim_author"], "id_author").join(stored["dim_site"], "id_site")
+    return fact.join(stored["dim_category"], "id_category").select("author_name", "news_site", "category", "n_news")
+
+
+def feed_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """From raw feed responses to the stored star schema in one run."""
+    t, out, db = Tables(spark, base), work_dir(spark, "feed-load"), _job_database()
+    catalog.ensure_database(spark, db, os.path.join(out, "warehouse"))
+    catalog.create_star(spark, db)
+    load_feed(spark, t.feed_pages, t.taxonomy, t.gazetteer, t.lexicon, out, db)
+    return named_fact(spark, db)
+
+
 def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Overwrite the three dimensions and then the fact in the catalog,
     check the keys of what was stored and return the stored fact."""
@@ -302,7 +354,11 @@ def star_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     db = _job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
     catalog.save_star(parts, db)
-    return catalog.read_table(spark, db, "fact_news")
+    stored = catalog.read_star(spark, db)
+    for name, table in stored.items():
+        if table.dtypes != parts[name].dtypes:
+            raise RuntimeError(f"{name} was read back with other columns than it was written with")
+    return stored["fact_news"]
 
 
 def fact_append(spark: SparkSession, base: str, runs: int = 2) -> DataFrame:
@@ -344,13 +400,14 @@ def archive_dynamic_overwrite(spark: SparkSession, base: str, cutoff=None) -> Da
     """Archive rows fetched before ``cutoff``, then write the batch fetched
     at or after it with dynamic partition overwrite, and read back.
 
-    Default cutoff: the midpoint of the fetch times.
+    Default cutoff: the first fetch of the newest run.
     """
     t = Tables(spark, base)
     articles = t.articles
     if cutoff is None:
-        lo, hi = articles.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-        cutoff = lo + (hi - lo) / 2
+        runs = articles.groupBy("run_id").agg(F.min("fetched_at").alias("start"), F.max("fetched_at").alias("end"))
+        newest = runs.agg(F.max_by("start", F.struct("end", "run_id"))).first()
+        cutoff = newest[0]
     cut = F.lit(cutoff).cast("timestamp")
     path = os.path.join(work_dir(spark, "archive"), "archive")
 

@@ -81,6 +81,15 @@ def _fetcher(url: str):
     return lambda resource, offset, limit, attempt: http_fetch(url, resource, offset, limit, attempt)
 
 
+def record_count(body: str) -> int:
+    """Records in a response body; 0 when it is no envelope with results."""
+    try:
+        results = json.loads(body).get("results")
+    except (ValueError, AttributeError):
+        return 0
+    return len(results) if isinstance(results, list) else 0
+
+
 class PageGroup(InputPartition):
     def __init__(self, index: int, pages: list[tuple[int, int]]):
         super().__init__(index)
@@ -125,11 +134,17 @@ class FeedReader(DataSourceReader):
 
     def read(self, partition: PageGroup):
         for offset, limit in partition.pages:
-            requested, status, body, _ = self._get(offset, limit)
-            if status != 200:
-                raise FeedError(f"feed {self.resource} run {self.run_id} offset {offset}: HTTP {status}")
-            page_id = self.run_id * 1_000_000_000 + offset
-            yield (page_id, self.run_id, self.resource, offset, limit, requested, status, body)
+            while limit > 0:
+                requested, status, body, _ = self._get(offset, limit)
+                if status != 200:
+                    raise FeedError(f"feed {self.resource} run {self.run_id} offset {offset}: HTTP {status}")
+                page_id = self.run_id * 1_000_000_000 + offset
+                yield (page_id, self.run_id, self.resource, offset, limit, requested, status, body)
+                # A server may give fewer records than asked for; the rest of the page is asked for next.
+                given = record_count(body)
+                if not given:
+                    break
+                offset, limit = offset + given, limit - given
 
 
 class FeedSource(DataSource):

@@ -169,6 +169,13 @@ def test_stratified_sample_is_reproducible_and_partition_free(spark):
         assert abs(per_site[k] / total - 0.2) < 0.03
 
 
+def test_every_stratum_gives_its_share(spark):
+    df = spark.createDataFrame([(i, f"site {i // 5}" if i < 500 else None) for i in range(9500)], "id bigint, site string")
+    taken = {r.stratum: r.n for r in sketches.stratified_sample(df, "site", "id", 0.2).groupBy("stratum").agg(F.count("*").alias("n")).collect()}
+    assert taken.pop(None) == 1800
+    assert len(taken) == 100 and set(taken.values()) == {1}
+
+
 def test_top_counts_are_exact(spark):
     df = spark.createDataFrame([(w,) for w in ["a"] * 5 + ["b"] * 3 + ["c"] * 3 + ["d"]], "k string")
     got = [(r.k, r.n) for r in sketches.top_counts(df, "k", 3).collect()]

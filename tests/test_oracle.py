@@ -55,6 +55,7 @@ QUERIES = {
     "launch_coverage": quality.launch_coverage,
     "event_coverage": quality.event_coverage,
     "editor_disagreement": quality.editor_disagreement,
+    "editor_label_coverage": quality.editor_label_coverage,
     "coauthor_pairs": text.coauthor_pairs,
     "entity_cooccurrence": text.entity_cooccurrence,
     "keyword_trend_monthly": text.keyword_trend_monthly,

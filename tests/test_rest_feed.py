@@ -8,7 +8,7 @@ import pytest
 
 from newsflow.operators.ingest import LANDED_COLUMNS
 from newsflow.sources import feed
-from newsflow.sources.rest_feed import read_feed
+from newsflow.sources.rest_feed import FeedReader, PageGroup, read_feed
 
 
 def recorded(n=250, statuses=None):
@@ -61,3 +61,13 @@ def test_pages_land_like_stored_responses(spark):
     landed = land_records(pages)
     assert landed.columns == LANDED_COLUMNS
     assert landed.count() == 30
+
+
+def test_pages_cut_short_by_the_server_are_asked_for_to_their_end(monkeypatch):
+    def at_most_four(self, offset, limit):
+        records = [{"id": i} for i in range(offset, min(offset + min(limit, 4), 23))]
+        return None, 200, json.dumps({"results": records}), 0
+
+    monkeypatch.setattr(FeedReader, "_get", at_most_four)
+    rows = FeedReader({"url": "http://feed.example"}).read(PageGroup(0, [(0, 10), (10, 10), (20, 10)]))
+    assert [r["id"] for row in rows for r in json.loads(row[-1])["results"]] == list(range(23))

@@ -160,7 +160,7 @@ def test_dense_keys_match_across_partitioning(spark):
     names = [(f"n{i % 97:03d}",) for i in range(500)] + [(None,), ("",), ("é",), ("Z",)]
     df = spark.createDataFrame(names, "name string")
     one = dense_keys(df, "name", "k").orderBy("k").collect()
-    many = dense_keys(df, "name", "k", rows_per_partition=7).orderBy("k").collect()
+    many = dense_keys(df, "name", "k", partitions=7).orderBy("k").collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
     assert [r.k for r in one] == list(range(1, len(one) + 1))
     assert one[0].name is None and one[1].name == ""
