@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,8 +116,8 @@ def read(spark, folder: str) -> DataFrame:
     """(id, payload_bytes, payload_digest, record_type, refers_to) of all records."""
     ship_package(spark)
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines = (line.encode() for rows in batches for line in rows["value"])
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for line in batch.column(0).cast(pa.large_binary()).to_pylist())
         page = lambda name: name[len("<urn:page:") : -1]
         block = []
         for r in parsed(lines):
@@ -124,12 +125,18 @@ def read(spark, folder: str) -> DataFrame:
             digest = r["WARC-Payload-Digest"][5:] if revisit else base64.b32encode(r["sha1"]).decode()
             block.append((page(r["WARC-Record-ID"]), int(r["X-Payload-Length"]) if revisit else r["bytes"], digest, r["WARC-Type"], page(r["WARC-Refers-To"]) if revisit else None))
             if len(block) >= 5000:
-                yield pd.DataFrame(block)
+                yield _batch(block)
                 block = []
-        yield pd.DataFrame(block, columns=range(5))
+        yield _batch(block)
 
     columns = "id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    return spark.read.option("lineSep", "\n").text(folder).mapInPandas(records, columns)
+    return spark.read.option("lineSep", "\n").text(folder).mapInArrow(records, columns)
+
+
+def _batch(records: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
+    names = ["id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in records], t) for i, t in enumerate(types)], names)
 
 
 def archive_folder(spark) -> str:
