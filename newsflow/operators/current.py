@@ -44,6 +44,12 @@ def _low_part(packed: str, low_digits: int) -> F.Column:
     return F.pmod(F.col(packed), F.lit(10 ** low_digits).cast("decimal(38,0)")).cast("long")
 
 
+def _place(packed: str) -> list[F.Column | str]:
+    """The row identity of a run's row from its packed page offset and position."""
+    offset = F.floor(F.col(packed) / F.lit(10 ** 10).cast("decimal(38,0)")).cast("long")
+    return ["run_id", offset.alias("page_offset"), _low_part(packed, 10).cast("int").alias("position")]
+
+
 def latest_versions(articles: DataFrame) -> DataFrame:
     """Current state of each article.
 
@@ -64,11 +70,7 @@ def latest_versions(articles: DataFrame) -> DataFrame:
         keys.join(last_run, ["id", "run_id"], "left_semi")
         .groupBy("id", "run_id")
         .agg(F.min(_packed("page_offset", "position", 10)).alias("k"))
-        .select(
-            "id", "run_id",
-            F.floor(F.col("k") / F.lit(10 ** 10).cast("decimal(38,0)")).cast("long").alias("page_offset"),
-            _low_part("k", 10).cast("int").alias("position"),
-        )
+        .select("id", *_place("k"))
     )
     return _fetch_rows(articles, first_in_run)
 
@@ -98,6 +100,23 @@ def run_versions(articles: DataFrame) -> DataFrame:
     return rows.join(run_start, "run_id")
 
 
-def distinct_rows(articles: DataFrame) -> DataFrame:
-    """Stored rows with exact copies collapsed (copies share the row identity)."""
-    return articles.dropDuplicates(ROW_KEY)
+def version_history(articles: DataFrame) -> DataFrame:
+    """Every state an article was in, with the span in which it was current.
+
+    A run delivers the first row that it holds of an id, at the id's latest
+    arrival in that run.  A delivery is a new ``version`` if anything but the
+    fetch columns differs from the delivery before it; it ends (``valid_to``)
+    when the next version arrives.  The last version, whose ``valid_to`` is
+    null, is the row that :func:`latest_versions` picks.
+    """
+    deliveries = articles.groupBy("id", "run_id").agg(
+        F.min(_packed("page_offset", "position", 10)).alias("k"), F.max("fetched_at").alias("valid_from")
+    ).select("id", *_place("k"), "valid_from")
+    rows = articles.join(deliveries, ["id", *ROW_KEY]).dropDuplicates(ROW_KEY)
+    content = F.struct(*[c for c in articles.columns if c not in FEED_ORDER])
+    in_order = Window.partitionBy("id").orderBy("valid_from", "run_id")
+    changed = rows.withColumn("_new", ~content.eqNullSafe(F.lag(content).over(in_order))).where("_new").drop("_new")
+    return changed.withColumns({
+        "version": F.row_number().over(in_order),
+        "valid_to": F.lead("valid_from").over(in_order),
+    })

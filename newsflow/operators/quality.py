@@ -225,11 +225,15 @@ def latest_editor_labels(editor_labels: DataFrame, categories: DataFrame | None
     return picked.select("article_id", "label")
 
 
+def with_label(editor_labels: DataFrame) -> DataFrame:
+    """Editor rows whose label is more than white space."""
+    return editor_labels.where(F.col("label").isNotNull() & ~is_white_space(F.col("label")))
+
+
 def editor_label_coverage(current: DataFrame, editor_labels: DataFrame) -> DataFrame:
     """Per site and publication month: articles, those with an editor label
     that is more than white space, and their share."""
-    labelled = editor_labels.where(F.col("label").isNotNull() & ~is_white_space(F.col("label")))
-    labelled = labelled.select(F.col("article_id").alias("id"), F.lit(1).alias("labelled")).distinct()
+    labelled = with_label(editor_labels).select(F.col("article_id").alias("id"), F.lit(1).alias("labelled")).distinct()
     rows = current.select("id", "news_site", month_start(parse_instant("published_at")).alias("month"))
     counts = rows.join(labelled, "id", "left").groupBy("news_site", "month")
     return counts.agg(F.count(F.lit(1)).alias("n"), F.count("labelled").alias("n_labelled")).withColumn(

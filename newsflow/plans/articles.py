@@ -33,6 +33,13 @@ def dedup_keep_first(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def article_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each article with the time span in which it was current."""
+    return cur.version_history(Tables(spark, base).articles).select(
+        "id", "version", "valid_from", "valid_to", "run_id", "title", "news_site", "summary", "published_at", "updated_at"
+    )
+
+
 def author_fanout(spark: SparkSession, base: str) -> DataFrame:
     """One row per current article and author entry."""
     return explode_authors(current_articles(spark, base)).select(

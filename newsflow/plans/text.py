@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.operators import taxonomy as tax
 from newsflow.operators import text_analytics as ta
 from newsflow.operators.current import latest_versions
 from newsflow.operators.quality import latest_editor_labels
@@ -54,3 +55,15 @@ def rule_vs_editor_agreement(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(F.col("label").alias("editor_label"), "rule_label")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def taxonomy_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Reach of every taxonomy keyword and how often editors agree with it."""
+    t = Tables(spark, base)
+    return tax.keyword_audit(_current(spark, base), t.taxonomy, t.editor_labels)
+
+
+def taxonomy_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Words that set a category's labelled articles apart and are no keywords yet."""
+    t = Tables(spark, base)
+    return tax.keyword_suggestions(_current(spark, base), t.taxonomy, t.editor_labels)

@@ -10,6 +10,7 @@ from .compare import diff, duck, duck_rows, spark_rows
 QUERIES = {
     "latest_articles": articles.latest_articles,
     "dedup_keep_first": articles.dedup_keep_first,
+    "article_history": articles.article_history,
     "author_fanout": articles.author_fanout,
     "author_fanout_keep_authorless": articles.author_fanout_keep_authorless,
     "topic_scores": articles.topic_scores,
@@ -57,6 +58,8 @@ QUERIES = {
     "editor_disagreement": quality.editor_disagreement,
     "editor_label_coverage": quality.editor_label_coverage,
     "coauthor_pairs": text.coauthor_pairs,
+    "taxonomy_audit": text.taxonomy_audit,
+    "taxonomy_suggestions": text.taxonomy_suggestions,
     "entity_cooccurrence": text.entity_cooccurrence,
     "keyword_trend_monthly": text.keyword_trend_monthly,
     "keyword_tfidf": text.keyword_tfidf,
