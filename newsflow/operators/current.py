@@ -87,19 +87,6 @@ def first_deliveries(articles: DataFrame) -> DataFrame:
     return articles.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def run_versions(articles: DataFrame) -> DataFrame:
-    """Each run's version of each id: the first row of the id in the run
-    (page_offset, position), copies collapsed, plus the run's start time
-    (its earliest fetched_at) used to order runs."""
-    run_start = articles.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
-    keys = articles.select("id", *ROW_KEY)
-    firsts = keys.groupBy("id", "run_id").agg(
-        F.min(F.struct("page_offset", "position")).alias("k")
-    ).select("id", "run_id", "k.page_offset", "k.position")
-    rows = _fetch_rows(articles, firsts)
-    return rows.join(run_start, "run_id")
-
-
 def version_history(articles: DataFrame) -> DataFrame:
     """Every state an article was in, with the span in which it was current.
 
