@@ -58,7 +58,7 @@ def is_plain(text: str) -> bool:
 CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 SEGMENT_CHARS = 1 << 16
 # Words and token pairs remembered in a worker, and the longest word remembered.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 100_000
 MEMO_BYTES = 32
 
 
