@@ -53,23 +53,32 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _key(text: Column) -> Column:
+    """What tells texts apart; equal texts have equal spans."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _mentions(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
-    """Every match: (row, kind, start, end, value, before), in code points.
+    """Every match in each different text, in code points: (row, kind, start,
+    end, value, before, copies).
 
     The pieces between matches and the matches themselves add up to the
-    text, so running sums over their lengths are the positions."""
+    text, so running sums over their lengths are the positions.  Each copy of
+    a text has its own sums; then copies become one row with their number."""
     found = []
     for kind, form in forms.items():
         pieces, values = F.split("text", form, -1), F.regexp_extract_all("text", F.lit(form), F.lit(0))
         found.append(F.struct(F.lit(kind).alias("kind"), F.when(F.contains("text", F.lit(SIGNS.get(kind, ""))), F.struct(pieces.alias("pieces"), values.alias("values"))).alias("m")))
     each = texts.select("row", F.explode(F.array(*found)).alias("f")).select("row", "f.kind", "f.m").where(F.size("m.values") > 0)
+    each = each.withColumn("scan", F.monotonically_increasing_id())
     parts = F.transform(
         "m.values",
         lambda value, i: F.struct(value.alias("value"), F.length(F.get("m.pieces", i)).alias("gap"), F.substring(F.get("m.pieces", i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")),
     )
-    one = each.select("row", "kind", F.posexplode(parts).alias("i", "p")).select("row", "kind", "i", "p.*")
-    ends = "sum(gap + length(value)) over (partition by row, kind order by i)"
-    return one.selectExpr("row", "kind", f"{ends} - length(value) as start", f"{ends} as end", "value", "before")
+    one = each.select("row", "kind", "scan", F.posexplode(parts).alias("i", "p")).select("row", "kind", "scan", "i", "p.*")
+    ends = "sum(gap + length(value)) over (partition by scan order by i)"
+    placed = one.selectExpr("row", "kind", f"{ends} - length(value) as start", f"{ends} as end", "value", "before")
+    return placed.groupBy(*placed.columns).agg(F.count("*").alias("copies"))
 
 
 def _pattern(before: Column) -> Column:
@@ -81,9 +90,9 @@ def _pattern(before: Column) -> Column:
 def _discovered(seeds: DataFrame, others: DataFrame, support: int, confidence: float) -> DataFrame:
     """Mentions among ``others`` that high-confidence patterns introduce."""
     others = others.withColumn("pattern", _pattern(F.col("before"))).where("pattern is not null")
-    seeds = seeds.select("kind", "value", _pattern(F.col("before")).alias("pattern")).where("pattern is not null")
+    seeds = seeds.select("kind", "value", _pattern(F.col("before")).alias("pattern"), "copies").where("pattern is not null")
     # Only patterns that introduce enough different seeds can ever start a chain.
-    edges = saved(seeds.union(others.select(F.lit(None).cast("string"), "value", "pattern")).groupBy("kind", "value", "pattern").count(), "pattern-graph")
+    edges = saved(seeds.union(others.select(F.lit(None).cast("string"), "value", "pattern", "copies")).groupBy("kind", "value", "pattern").agg(F.sum("copies").alias("count")), "pattern-graph")
     known = edges.where("kind is not null").select("kind", "value").distinct()
     size = -1
     while True:
@@ -99,17 +108,18 @@ def _discovered(seeds: DataFrame, others: DataFrame, support: int, confidence: f
 
 
 def spans(texts: DataFrame, support: int = 3, confidence: float = 0.8) -> DataFrame:
-    """All spans of ``texts`` (row, text): (row, kind, start, end, base).
+    """All spans of the column ``text``: (row, kind, start, end, base), once for
+    each different text, whose ``_key`` is ``row``.
 
     ``base`` marks the fixed forms.  A pattern needs ``support`` different
     known identifiers and a ``confidence`` share of all it introduces.
-    Spans are in code points, ends exclusive.  ``row`` must tell rows apart.
+    Spans are in code points, ends exclusive.
     """
-    texts = texts.where("text is not null and text <> ''")
+    texts = texts.where("text is not null and text <> ''").select(_key(F.col("text")).alias("row"), "text")
     base = saved(_mentions(texts, FORMS).where(_valid(F.col("kind"), F.col("value"))), "fixed-forms")
     any_form = _mentions(texts, {"identifier": IDENTIFIER})
     # Identifiers that touch no fixed form: sweep both in order of position.
-    both = base.select("row", "start", "end", F.lit(True).alias("base"), "value", "before").union(any_form.select("row", "start", "end", F.lit(False), "value", "before"))
+    both = base.select("row", "start", "end", F.lit(True).alias("base"), "value", "before", "copies").union(any_form.select("row", "start", "end", F.lit(False), "value", "before", "copies"))
     swept = both.selectExpr(
         "*",
         "max(if(base, end, null)) over (partition by row order by start, base desc rows unbounded preceding) as reached",
@@ -131,28 +141,27 @@ def listed(only_base: bool) -> Column:
 def report(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Per row of ``docs``: counts of the fixed forms, their digest, and all spans.
 
-    Null and empty texts have none.  ``id`` must be unique; rows that share
-    an id (null included) share one list of the spans of all their texts.
+    Null and empty texts have none.  Ids may repeat or be null.
     """
-    found = spans(docs.select(F.col(id).alias("row"), F.col(text).alias("text")), **options)
+    found = spans(docs.select(F.col(text).alias("text")), **options)
     counts = [F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS]
     per_row = found.groupBy("row").agg(*counts, listed(True).alias("base"), listed(False).alias("spans"))
-    joined = docs.select(id).join(per_row, F.equal_null(id, "row"), "left")
+    joined = docs.select(id, _key(F.col(text)).alias("row")).join(per_row, "row", "left")
     return joined.select(
         id, *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
     )
 
 
-def masked(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def masked(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents with each span replaced by its kind in angle brackets;
     of spans that overlap, the first, and the longest of those, is named."""
-    found = spans(docs.select(F.col(id).alias("row"), F.col(text).alias("text")), **options)
+    found = spans(docs.select(F.col(text).alias("text")), **options)
     apart = found.selectExpr("*", "max(end) over (partition by row order by start, end desc, kind rows between unbounded preceding and 1 preceding) as reached")
     cuts = apart.where("reached is null or end > reached").withColumn("start", F.greatest("start", F.coalesce("reached", F.lit(0))))
     cuts = cuts.selectExpr("row", "start", "end", "kind", "lead(start) over (partition by row order by start) as next")
-    lists = cuts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "next"))).alias("_cuts"))
+    lists = cuts.groupBy(F.col("row").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "next"))).alias("_cuts"))
     rest = F.transform("_cuts", lambda c: F.concat(F.lit("<"), F.upper(c["kind"]), F.lit(">"), F.substring(F.col(text), (c["end"] + 1).cast("int"), (F.coalesce(c["next"], F.length(text)) - c["end"]).cast("int"))))
     new = F.concat(F.substring(F.col(text), F.lit(1), F.get("_cuts", F.lit(0))["start"].cast("int")), F.array_join(rest, ""))
-    joined = docs.join(lists, F.equal_null(id, "row"), "left")
+    joined = docs.withColumn("_key", _key(F.col(text))).join(lists, "_key", "left")
     return joined.withColumn(text, F.when(F.col("_cuts").isNotNull(), new).otherwise(F.col(text))).select(*docs.columns)

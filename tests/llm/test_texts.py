@@ -112,6 +112,15 @@ def test_fixed_forms_and_contexts(spark):
     assert masked[5] == "please call me at <PHONE> today" and masked[8] is None and masked[14] == ODD_TEXTS[6]
 
 
+def test_rows_that_repeat_an_id_have_their_own_spans(spark):
+    """Made-up addresses."""
+    rows = [(1, "x a@b.co"), (1, "x a@b.co"), (1, "c@d.org"), (None, "x a@b.co"), (None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = sorted((r.doc_id or 0, r.n_email, r.spans) for r in pii.report(docs).collect())
+    assert spans == [(0, 0, ""), (0, 1, "email:2:8"), (1, 1, "email:0:7"), (1, 1, "email:2:8"), (1, 1, "email:2:8")]
+    assert sorted(r.text for r in pii.masked(docs).collect()) == ["<EMAIL>", "none", "x <EMAIL>", "x <EMAIL>", "x <EMAIL>"]
+
+
 def test_cards_need_their_check_digit(spark):
     """Published test numbers, not cards."""
     texts = ["4111 1111 1111 1111", "4111 1111 1111 1112", "4111-1111-1111-1111x", "+49 (0)30 1234567"]
