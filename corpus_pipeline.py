@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm import bpe, jaccard_join, mixing, pii, quality
 from newsflow.llm.queries import GOOD_SCORE, MIX_BUDGET, SOURCE_WEIGHTS, quality_voters, vocabulary
-from newsflow.session import work_dir
+from newsflow.session import saved, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -23,9 +23,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Ids may repeat or be null (a null comes last), so rows are told apart by
+    numbers, which are saved because Spark may number the rows anew otherwise.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = jaccard_join.near_duplicate_classes(rows, id="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    return rows.join(classes.groupBy("component_id").agg(first).select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

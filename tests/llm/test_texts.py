@@ -177,3 +177,14 @@ def test_pipeline_stages_keep_their_columns(spark, data_root):
         kept = stage(spark, docs, tables)
         assert kept.dtypes and set(kept.columns) == set(docs.columns)
         docs = kept
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(5, text), (5, text), (None, text), (3, text + " end"), (None, "alone without an id"), (7, "twice"), (7, "twice"), (7, "same id but other words"), (None, None)]
+    rows += [(None, f"{text[::-1]}{end}") for end in ("", " end")]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = sorted(((r.doc_id, (r.text or "")[:8]) for r in kept), key=str)
+    assert found == sorted([(3, text[:8]), (None, "alone wi"), (7, "twice"), (7, "same id "), (None, ""), (None, text[::-1][:8])], key=str)
