@@ -31,8 +31,17 @@ KINDS = list(FORMS)
 # A character that every match has, tested first because it is rare in prose.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
-# Anything that may identify: a run without white space that has a digit or an @.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Anything that may identify: a run without white space that has a digit or an
+# @, without the punctuation that ends it.
+IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*(?<![,;.:!?])"
+# Between the parts of one number, and between the entries of a list.
+PART_GAP = r"^[\x20\t\xA0]+$"
+LIST_GAP = r"^\s*[,;/&]?\s*(?:and|or|und|oder|et|ou|y|o)?\s+$"
+# Digits and punctuation; a part that follows another has two digits or more.
+NUMBER = r"^[^\p{L}@]+$"
+NEXT_PART = r"^[^\p{L}@0-9]*[0-9][^\p{L}@0-9]*[0-9][^\p{L}@]*$"
+# What a list's later entries need, so that a count after a number is not one.
+LIST_ENTRY = r"@|(?:[0-9][^0-9]*){4}"
 CONTEXT_CHARS = 60
 
 
@@ -60,7 +69,8 @@ def _key(text: Column) -> Column:
 
 def _mentions(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
     """Every match in each different text, in code points: (row, kind, start,
-    end, value, before, copies).
+    end, value, before, gap, copies).  ``gap`` is the text since the match before
+    if that makes both one list, else null; a list shares the text before it.
 
     The pieces between matches and the matches themselves add up to the
     text, so running sums over their lengths are the positions.  Each copy of
@@ -71,16 +81,35 @@ def _mentions(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
         found.append(F.struct(F.lit(kind).alias("kind"), F.when(F.contains("text", F.lit(SIGNS.get(kind, ""))), F.struct(pieces.alias("pieces"), values.alias("values"))).alias("m")))
     each = texts.select("row", F.explode(F.array(*found)).alias("f")).select("row", "f.kind", "f.m").where(F.size("m.values") > 0)
     each = each.withColumn("scan", F.monotonically_increasing_id())
-    parts = F.transform(
-        "m.values",
-        lambda value, i: F.struct(value.alias("value"), F.length(F.get("m.pieces", i)).alias("gap"), F.substring(F.get("m.pieces", i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")),
-    )
-    one = each.select("row", "kind", "scan", F.posexplode(parts).alias("i", "p")).select("row", "kind", "scan", "i", "p.*")
-    ends = "sum(gap + length(value)) over (partition by scan order by i)"
-    placed = one.selectExpr("row", "kind", f"{ends} - length(value) as start", f"{ends} as end", "value", "before")
+
+    def part(value: Column, i: Column) -> Column:
+        piece, tail = F.get("m.pieces", i), lambda c: F.substring(c, -CONTEXT_CHARS, CONTEXT_CHARS)
+        # Two matches back are at least two words, unless they touch.
+        back = [tail(F.get(f"m.{name}", i - n)) for n in (2, 1) for name in ("pieces", "values")]
+        before = F.when(F.length(piece) < CONTEXT_CHARS, tail(F.concat_ws("", *back, piece))).otherwise(tail(piece))
+        listed = (i > 0) & (F.length(piece) < 10) & piece.rlike(LIST_GAP)
+        return F.struct(value.alias("value"), F.length(piece).alias("skipped"), F.when(~listed, before).alias("before"), F.when(listed, piece).alias("gap"))
+
+    one = each.select("row", "kind", "scan", F.posexplode(F.transform("m.values", part)).alias("i", "p")).select("row", "kind", "scan", "i", "p.*")
+    so_far = "over (partition by scan order by i)"
+    ends = f"sum(skipped + length(value)) {so_far}"
+    placed = one.selectExpr("row", "kind", f"{ends} - length(value) as start", f"{ends} as end", "value", f"last(before, true) {so_far} as before", "gap")
     return placed.groupBy(*placed.columns).agg(F.count("*").alias("copies"))
 
 
+def _joined(runs: DataFrame) -> DataFrame:
+    """Runs of digits and punctuation that follow each other as one identifier."""
+    by_place = "over (partition by row order by start)"
+    follows = f"gap rlike r'{PART_GAP}' and value rlike r'{NEXT_PART}' and lag(value) {by_place} rlike r'{NUMBER}' and lag(end) {by_place} = start - length(gap)"
+    marked = runs.selectExpr("*", f"if({follows}, 0, 1) as first").selectExpr("*", f"sum(first) {by_place} as number")
+    parts = F.sort_array(F.collect_list(F.struct("start", "value")))
+    whole = marked.groupBy("row", "number").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.array_join(F.transform(parts, lambda p: p["value"]), " ").alias("value"),
+        F.min_by("before", "start").alias("before"), F.min_by(F.col("gap").isNotNull(), "start").alias("later"), F.max("copies").alias("copies"),
+    )
+    return whole.where(~F.col("later") | F.col("value").rlike(LIST_ENTRY)).drop("number", "later")
+
+
 def _pattern(before: Column) -> Column:
     """The two words before an identifier, lower-cased (null: fewer words)."""
     words = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
@@ -119,13 +148,14 @@ def spans(texts: DataFrame, support: int = 3, confidence: float = 0.8) -> DataFr
     base = saved(_mentions(texts, FORMS).where(_valid(F.col("kind"), F.col("value"))), "fixed-forms")
     any_form = _mentions(texts, {"identifier": IDENTIFIER})
     # Identifiers that touch no fixed form: sweep both in order of position.
-    both = base.select("row", "start", "end", F.lit(True).alias("base"), "value", "before", "copies").union(any_form.select("row", "start", "end", F.lit(False), "value", "before", "copies"))
+    both = base.select("row", "start", "end", F.lit(True).alias("base"), "value", "before", "gap", "copies").union(any_form.select("row", "start", "end", F.lit(False), "value", "before", "gap", "copies"))
     swept = both.selectExpr(
         "*",
         "max(if(base, end, null)) over (partition by row order by start, base desc rows unbounded preceding) as reached",
         "min(if(base, start, null)) over (partition by row order by start, base desc rows between current row and unbounded following) as next",
     )
-    others = saved(swept.where("not base and coalesce(reached <= start, true) and coalesce(next >= end, true)").drop("base", "reached", "next"), "other-identifiers")
+    apart = swept.where("not base and coalesce(reached <= start, true) and coalesce(next >= end, true)").drop("base", "reached", "next")
+    others = saved(_joined(apart), "other-identifiers")
     new = _discovered(base, others, support, confidence).distinct()
     return base.select("row", "kind", "start", "end", F.lit(True).alias("base")).union(new.select("row", "kind", "start", "end", F.lit(False)))
 

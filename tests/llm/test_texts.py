@@ -112,6 +112,16 @@ def test_fixed_forms_and_contexts(spark):
     assert masked[5] == "please call me at <PHONE> today" and masked[8] is None and masked[14] == ODD_TEXTS[6]
 
 
+def test_contexts_reveal_whole_numbers_and_lists(spark):
+    """Invented numbers without a fixed form."""
+    texts = [f"please call me at +1 (555) 010-{i:04d} today" for i in range(40)]
+    texts += ["call me at (555) 010-0199.", "call me at 555-0199, 555-0188 or 555-0177 today", "room 12 me at 555-0166", "call me at 555-0155, 3 times", "call me at +1 (555) 010-0007, 555-0144"]
+    masked = {r.doc_id: r.text for r in pii.masked(table(spark, texts)).collect()}
+    assert [masked[i] for i in range(40, 45)] == [
+        "call me at <PHONE>.", "call me at <PHONE>, <PHONE> or <PHONE> today", "room 12 me at <PHONE>", "call me at <PHONE>, 3 times", "call me at <PHONE>, <PHONE>",
+    ]
+
+
 def test_rows_that_repeat_an_id_have_their_own_spans(spark):
     """Made-up addresses."""
     rows = [(1, "x a@b.co"), (1, "x a@b.co"), (1, "c@d.org"), (None, "x a@b.co"), (None, "none")]
