@@ -1,13 +1,15 @@
 """Licence of every file: its own statement, or that of the nearest directory.
 
 A passage of a file is compared with short licence templates by the cosine of
-sparse TF-IDF vectors; document frequencies come from all files.  A file that
+sparse TF-IDF vectors; document frequencies come from all files.  Both must name
+the same licence, variant and version, else nothing is stated.  A file that
 is a licence file speaks for its directory and all below it, so a file without
 a statement takes the licence of its nearest ancestor that has one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log, sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -16,51 +18,123 @@ from pyspark.sql import functions as F
 from newsflow.session import saved
 
 
-# SPDX names and the usual short statements.
+# Creative Commons terms, short and in words, and the GNU licences.
+SHARED = {
+    "by": "attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives", "by nc": "attribution noncommercial",
+    "by nc sa": "attribution noncommercial sharealike", "by nc nd": "attribution noncommercial noderivatives",
+}
+GNU = {"GPL": ("general", "1.0 2.0 3.0"), "LGPL": ("lesser general", "2.1 3.0"), "AGPL": ("affero general", "3.0")}
+BSD_TERMS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+)
+BSD_NAMES = "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission "
+BSD_END = (
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall the copyright holder or contributors be liable "
+    "for any direct indirect incidental special exemplary or consequential damages"
+)
+# SPDX names with their usual short statements, and the grants or titles of their full texts.
 TEMPLATES = {
-    "Apache-2.0": "licensed under the apache license version 2.0",
-    "MIT": "released under the mit license",
-    "GPL-3.0": "this work is licensed under the gnu general public license version 3",
-    "CC-BY-NC-4.0": "licensed under cc by nc 4.0",
-    "BSD-3-Clause": "redistribution and use in source and binary forms with or without modification are permitted",
+    "Apache-2.0": ["licensed under the apache license version 2.0", "apache license version 2.0 january 2004"],
+    "MIT": [
+        "released under the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software "
+        "without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+        "and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    ],
+    "ISC": [
+        "released under the isc license",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "BSD-2-Clause": ["released under the bsd 2 clause license", BSD_TERMS + BSD_END],
+    "BSD-3-Clause": ["released under the bsd 3 clause license", BSD_TERMS + BSD_NAMES + BSD_END],
+    "MPL-2.0": ["licensed under the mozilla public license version 2.0", "this source code form is subject to the terms of the mozilla public license v 2.0", "licensed under mpl 2.0"],
+    "EPL-2.0": ["licensed under the eclipse public license version 2.0"],
+    "CC0-1.0": ["licensed under cc0 1.0", "creative commons cc0 1.0 universal"],
+    **{
+        f"{name}-{version}": [
+            f"this work is licensed under the gnu {words} public license version {version}", f"gnu {words} public license version {version}", f"licensed under the {name.lower()} version {version}",
+        ]
+        for name, (words, versions) in GNU.items() for version in versions.split()
+    },
+    **{
+        f"CC-{short.upper().replace(' ', '-')}-{version}": [
+            f"licensed under cc {short} {version}", f"this work is licensed under a creative commons {words} {version} international license",
+        ]
+        for short, words in SHARED.items() for version in ("2.0", "2.5", "3.0", "4.0")
+    },
 }
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
+# A passage without any of these words states no licence.
+ANCHOR = r"(?i)licen[cs]|permission|redistribution|creative commons|\bcc\b"
+# What tells licences apart: names, variants and versions.  Statements that
+# differ in any of them are never taken for each other.
+MARK = (
+    r"\b(?:apache|mit(?= licen)|isc|bsd|[0-9](?= clause)|mozilla|mpl|eclipse|gnu|l?gpl|agpl|lesser|library|affero|documentation license|cc0|cc|creative commons|"
+    r"by(?= (?:nc|nd|sa|[0-9]))|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives|endorse)\b"
+    r"|(?<=\b(?:version|v|license|apache|gpl|lgpl|agpl|mpl|cc0|by|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives) )[0-9]+(?:\.[0-9]+)*\b"
+)
+# How many passages a statement may run over: a line, a title, a full text in lines.
+SPANS = (1, 2, 30)
+
+
+def _plain(passage: Column) -> Column:
+    """Lower case, words apart by one space, versions in one form (v2 as version 2.0)."""
+    text = F.regexp_replace(F.lower(passage), r"non-?commercial", "noncommercial")
+    text = F.regexp_replace(F.regexp_replace(text, r"share-?alike", "sharealike"), r"no-?deriv(?:ative)?s\b", "noderivatives")
+    text = F.regexp_replace(F.regexp_replace(text, r"licence", "license"), r"[^a-z0-9.]+|\.(?![0-9])", " ")
+    text = F.regexp_replace(text, r"(?<=\b(?:[al]?gpl|mpl) ?)v ?(?=[0-9])|\bv(?=[0-9])", " version ")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"((?:version|gpl|license) +[0-9])(?![0-9.])(?! clause)", "$1.0"), " +", " "))
 
 
 def _terms(passage: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(passage), F.lit(TERM), F.lit(0)))
+    return F.regexp_extract_all(F.lower(passage), F.lit(TERM), F.lit(0))
+
+
+def _marks(plain: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.regexp_extract_all(plain, F.lit(MARK), F.lit(0)))), " ")
 
 
-def _best(passages: Column, templates: dict[str, set[str]], idf: dict[str, float], unseen: float) -> Column:
-    """(cosine, name) of the passage and template that agree best."""
-    vocabulary = sorted(idf)
-    weights = {t: idf[t] ** 2 for t in vocabulary}
+def _best(passages: Column, templates: list[tuple[str, str, str]], idf: dict[str, float], unseen: float) -> Column:
+    """(cosine, name) of the passage and template (name, text, marks) that agree
+    best, among those with the same marks."""
+    rivals: dict[str, list[Column]] = {}
+    for name, text, marks in templates:
+        own = {t: n * idf[t] for t, n in Counter(text.split()).items()}
+        norm = sqrt(sum(w * w for w in own.values()))
+        weights = F.create_map(*[F.lit(x) for t, w in own.items() for x in (t, w / norm)])
+        rivals.setdefault(marks, []).append(F.struct(F.lit(name).alias("name"), weights.alias("weights")))
+    by_marks = F.create_map(*[x for marks, found in rivals.items() for x in (F.lit(marks), F.array(*found))])
+    known = F.create_map(*[F.lit(x) for x in idf.items() for x in x])
 
-    def compared(passage: Column) -> Column:
+    def compared(plain: Column) -> Column:
         def with_terms(terms: Column) -> Column:
-            known = F.array_intersect(terms, F.array(*map(F.lit, vocabulary)))
-            weight = F.create_map(*[F.lit(x) for t in vocabulary for x in (t, weights[t])])
+            weigh = lambda t: F.struct(t.alias("term"), ((F.size(terms) - F.size(F.array_remove(terms, t))) * F.coalesce(F.element_at(known, t), F.lit(unseen))).alias("weight"))
+            return F.element_at(F.transform(F.array(F.transform(F.array_distinct(terms), weigh)), nearest), 1)
 
-            def total(part: Column) -> Column:
-                return F.aggregate(part, F.lit(0.0), lambda s, t: s + F.element_at(weight, t))
+        def nearest(vector: Column) -> Column:
+            total = lambda value: F.aggregate(vector, F.lit(0.0), lambda s, v: s + value(v))
+            norm = F.sqrt(total(lambda v: v["weight"] * v["weight"]))
+            cosine = lambda r: total(lambda v: v["weight"] * F.coalesce(F.element_at(r["weights"], v["term"]), F.lit(0.0))) / norm
+            return F.array_max(F.transform(F.element_at(by_marks, _marks(plain)), lambda r: F.struct(cosine(r).alias("cosine"), r["name"].alias("name"))))
 
-            norm = F.sqrt(total(known) + (F.size(terms) - F.size(known)) * F.lit(unseen**2))
-            each = []
-            for name, wanted in templates.items():
-                own = sqrt(sum(weights[t] for t in wanted))
-                shared = total(F.array_intersect(known, F.array(*map(F.lit, sorted(wanted)))))
-                each.append(F.struct((shared / (norm * F.lit(own))).alias("cosine"), F.lit(name).alias("name")))
-            # Fewer than two known terms cannot make a statement.
-            return F.when(F.size(known) > 1, F.array_max(F.array(*each)))
+        return F.when(F.map_contains_key(by_marks, _marks(plain)) & (plain != ""), F.element_at(F.transform(F.array(_terms(plain)), with_terms), 1))
 
-        return F.element_at(F.transform(F.array(_terms(passage)), with_terms), 1)
+    def stated(filled: Column) -> Column:
+        starts = F.filter(F.transform(filled, lambda p, i: F.when(p.rlike(ANCHOR), i + 1)), lambda i: i.isNotNull())
+        texts = F.flatten(F.transform(starts, lambda i: F.array(*[_plain(F.array_join(F.slice(filled, i, n), " ")) for n in SPANS])))
+        return F.array_max(F.transform(F.array_distinct(texts), compared))
 
-    return F.array_max(F.transform(passages, compared))
+    return F.element_at(F.transform(F.array(F.filter(passages, lambda p: F.trim(p) != "")), stated), 1)
 
 
 def licensed(
     files: DataFrame, path: str = "path", passages: str = "passages", notice: str = "notice",
-    templates: dict[str, str] = TEMPLATES, threshold: float = 0.6,
+    templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.6,
 ) -> DataFrame:
     """Add ``license`` and ``license_from`` (``file``, the directory, or null).
 
@@ -69,17 +143,19 @@ def licensed(
     directory's licence files counts, ties to the smaller name.  Null paths
     inherit nothing; null passages state nothing.  Other columns pass through.
     """
-    words = {name: set(text.split()) for name, text in templates.items()}
-    vocabulary = sorted(set().union(*words.values()))
+    texts = [(name, text) for name, found in templates.items() for text in found]
+    marks = files.sparkSession.range(1).select(F.array(*[_marks(F.lit(text)) for _, text in texts])).first()[0]
+    vocabulary = sorted({t for _, text in texts for t in text.split()})
     terms = F.array_intersect(_terms(F.array_join(passages, " ")), F.array(*map(F.lit, vocabulary)))
     counts = {r[0]: r[1] for r in files.select(F.explode(terms).alias("t")).groupBy("t").count().collect()}  # one row a template term
     total = files.count()
     idf = {t: log((1 + total) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
-    best = _best(F.col(passages), words, idf, log(1 + total) + 1)
+    best = _best(F.col(passages), [(*text, m) for text, m in zip(texts, marks)], idf, log(1 + total) + 1)
     stated = F.when(best["cosine"] >= threshold, best["name"])
-    own = files.drop("license", "license_from").withColumns({"_own": stated, "_dir": F.regexp_extract(path, r"(?s)^(.*/)", 1)})
+    added = {"_own": stated, "_dir": F.regexp_extract(path, r"(?s)^(.*/)", 1)}
+    own = files.drop("license", "license_from").withColumns(added)
 
-    found = saved(own.where(F.col(notice) & F.col("_own").isNotNull()).groupBy("_dir", "_own").count(), "directory-licenses")
+    found = saved(files.where(F.col(notice)).select(*[c.alias(name) for name, c in added.items()]).where("_own is not null").groupBy("_dir", "_own").count(), "directory-licenses")
     chosen = found.groupBy(F.col("_dir").alias("above")).agg(F.min_by("_own", F.struct(-F.col("count"), "_own")).alias("license"))
     steps = F.split("_dir", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda n: F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/")))

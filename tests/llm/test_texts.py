@@ -178,6 +178,26 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert licenses.licensed(files.limit(0)).count() == 0
 
 
+def test_licenses_are_told_apart(spark):
+    mit = """MIT License\n\nCopyright (c) 2020 A. Author\n
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = licenses.BSD_TERMS + licenses.BSD_END
+    wanted = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0", "Licensed under CC BY 9.0": None,
+        "This work is licensed under the GNU General Public License version 2": "GPL-2.0", "Licensed under the GPLv3": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+        "Licensed under the Mozilla Public License, version 2.0": "MPL-2.0", "Released under the ISC license": "ISC", "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        mit: "MIT", mit.split("\n\n")[2]: "MIT", bsd: "BSD-2-Clause", licenses.BSD_TERMS + licenses.BSD_NAMES + licenses.BSD_END: "BSD-3-Clause", "You need a license to drive.": None,
+    }
+    files = spark.createDataFrame([(text, text.split("\n"), False) for text in wanted], "path string, passages array<string>, notice boolean")
+    assert {r.path: r.license for r in licenses.licensed(files).collect()} == wanted
+
+
 def test_pipeline_stages_keep_their_columns(spark, data_root):
     import corpus_pipeline
 
