@@ -73,8 +73,8 @@ class Voters:
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 4000, dimensions: int = 48, neighbours: int = 15) -> Voters:
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their id.
 
-    Rows without an id or a label are left out.  Without any labelled text the
-    classifier has no vectors and cannot be fitted: that raises ValueError.
+    Rows without an id or a label are left out.  Without any labelled text
+    nothing speaks against any text, and all score 1.
     """
     ship_package(docs.sparkSession)
     chosen = labels.where(F.col(id).isNotNull() & F.col(label).isNotNull()).select(id, F.col(label).cast("double").alias("_label"))
@@ -88,7 +88,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     texts = docs.select(id, text).join(F.broadcast(chosen), id).select(text, "_label")
     rows = texts.mapInPandas(described, "_label double, terms array<int>, counts array<float>").toPandas()
     if rows.empty:
-        raise ValueError("no labelled text to learn from")
+        return Voters(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.ones(1), neighbours)
     counts = np.zeros((len(rows), TERMS), np.float32)
     for i, (terms, values) in enumerate(zip(rows["terms"], rows["counts"])):
         counts[i, terms] = values

@@ -96,8 +96,8 @@ def test_quality_votes(spark):
     scores = {r.doc_id: r.score for r in quality.score(docs, quality.fit(docs, labels)).collect()}
     assert all((scores[i] >= 0.7) == (i % 3 > 0) for i in range(60, 120))
     assert all(0 <= s <= 1 for s in scores.values())
-    with pytest.raises(ValueError):
-        quality.fit(docs, labels.limit(0))
+    assert {r.score for r in quality.score(docs, quality.fit(docs, labels.limit(0))).collect()} == {1}
+    assert quality.score(docs.limit(0), quality.fit(docs.limit(0), labels)).count() == 0
 
 
 def test_fixed_forms_and_contexts(spark):
