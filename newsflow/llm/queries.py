@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import bpe, grid_join, jaccard_join, licenses, mixing, multi_index, pii, quality, url_rules, warc
+from newsflow.llm import bpe, grid_join, jaccard_join, licenses, mixing, multi_index, pii, quality, term_search, token_alignment, toxicity, url_rules, warc
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+WORD_PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -27,6 +28,7 @@ URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 MIX_BUDGET = 1.5
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.5
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,3 +116,28 @@ def shingle_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class of each document: texts connected by links of 0.75
     Jaccard similarity over five-word shingles."""
     return jaccard_join.near_duplicate_classes(_table(spark, tables, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where a
+    corpus holds what a benchmark asks."""
+    return term_search.ranked(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def is_toxicity_test(doc_id: str = "doc_id") -> Column:
+    """A fixed fifth of the documents that the toxicity classifier never learns from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of each document, learnt from labels outside the held-out part."""
+    docs, labels = _table(spark, tables, "documents").select("doc_id", "text"), _table(spark, tables, "labels")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~is_toxicity_test())))
+    return scored.select("doc_id", is_toxicity_test().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def token_alignment_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer line up in each
+    document, to judge whether a model can move from one to the other."""
+    pieces = os.path.join(os.path.dirname(vocabulary()), WORD_PIECES)
+    return token_alignment.aligned(_table(spark, tables, "documents"), vocabulary(), pieces)
