@@ -5,6 +5,8 @@ copies: rows are shuffled by their full text first, and what a text adds to
 corpus-wide counts is weighted by its multiplicity.  Wherever a token of the
 one tokenizer (A, byte-level) and one of the other (B, word pieces) end at the
 same byte, the two are linked, and these places cut both rows into groups.
+No token reaches across a single space between two words, so words are aligned
+once per worker and remembered, and a text's alignment is that of its words.
 
 Of two linked tokens the shorter one is a suffix of the other, so the pairs
 that can ever be linked follow from the two vocabularies alone.  They are
@@ -37,6 +39,12 @@ from newsflow.session import saved, ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder's pattern engine runs out of stack in very long white space.
 LONG_SPACE = re.compile(r"\s{20000}")
+# Tokens of both kinds end where a single space stands between other characters.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+# Texts looked at together for words that are new, and words remembered in a worker.
+BLOCK_TEXTS = 256
+MEMO_WORDS = 200_000
+RUN_WORDS = 400  # tokenized in one go
 # Texts that hold at least this share of all rows are at most 1/HOT_SHARE.
 HOT_SHARE = 0.001
 
@@ -59,6 +67,8 @@ class Aligner:
         self.b_bytes = [piece_bytes(self.pieces, i) for i in range(self.pieces.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
         self.pairs = linkable_pairs(self.a_bytes, self.b_bytes)
+        self.spans_spaces = any(b" " in t.lstrip(b" ") for t in self.b_bytes)
+        self.memo: dict[str, tuple[int, int, bytes, bytes] | None] = {}
         # Ids as written in a digest, followed by each sign that can come after.
         ends = [(self.a_bytes, b","), (self.a_bytes, b"|"), (self.b_bytes, b","), (self.b_bytes, b";")]
         self.written = [b"%d%s" % (i, sign) for table, sign in ends for i in range(len(table))]
@@ -77,27 +87,56 @@ class Aligner:
             a = self.fast.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
         return a, np.array(self.pieces.encode(text), np.int64)
 
-    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
-        """The measures of one text and the numbers of its linked pairs."""
-        nothing = (0, 0, 0, 0, "", np.empty(0, np.int32))
-        if not text:
-            return nothing
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
+        """The measures of each text and the packed numbers of its linked pairs."""
+        words = [[t] if self.spans_spaces else CUT.split(t) if t else [] for t in texts]
+        new = set().union(*words).difference(self.memo)
+        if len(self.memo) + len(new) > MEMO_WORDS:
+            self.memo.clear()
+            new = set().union(*words)
+        edges = {w for w in new if w[0].isspace() or w[-1].isspace()}
+        inner = list(new - edges)
+        for group in [*(inner[at : at + RUN_WORDS] for at in range(0, len(inner), RUN_WORDS)), *([w] for w in edges)]:
+            self._learn(group)
+        for row in words:
+            parts = [self.memo[w] for w in row]
+            if not parts or None in parts:
+                yield 0, 0, 0, 0, "", b""
+                continue
+            a, b, written, links = zip(*parts)
+            links = b"".join(links)
+            yield sum(a), sum(b), len(links) // 4, len(links) // 4, hashlib.sha256(b"".join(written)[:-1]).hexdigest(), links
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words as they are between single spaces, all in one row.  A word
+        that a tokenizer does not give back byte for byte is remembered as None."""
+        text = " ".join(words)
         a, b = self.tokens(text)
         data = b" " + text.encode()
         if any(b"".join(map(table.__getitem__, ids.tolist())) != data for table, ids in ((self.a_bytes, a), (self.b_bytes, b))):
-            return nothing
+            if len(words) == 1:
+                self.memo[text] = None
+            else:
+                self._learn(words[: len(words) // 2])
+                self._learn(words[len(words) // 2 :])
+            return
         a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
         a_cut, b_cut = (_marks(theirs, len(data))[own] for own, theirs in ((a_ends, b_ends), (b_ends, a_ends)))
         a_last, b_last = np.flatnonzero(a_cut), np.flatnonzero(b_cut)
-        pairs = np.searchsorted(self.pairs, a[a_last] * len(self.b_bytes) + b[b_last]).astype(np.int32)
+        pairs = np.searchsorted(self.pairs, a[a_last] * len(self.b_bytes) + b[b_last]).astype(np.int32).tobytes()
 
         # In the digest a group's A tokens come first, then its B tokens.
         row = np.empty(len(a) + len(b), np.int64)
         a_group, b_group = a_cut.cumsum() - a_cut, b_cut.cumsum() - b_cut
         row[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = a + len(self.a_bytes) * a_cut
         row[np.arange(len(b)) + a_last[b_group] + 1] = 2 * len(self.a_bytes) + b + len(self.b_bytes) * b_cut
-        digest = hashlib.sha256(b"".join(map(self.written.__getitem__, row.tolist()))[:-1]).hexdigest()
-        return len(a), len(b), len(a_last), len(pairs), digest, pairs
+        written = list(map(self.written.__getitem__, row.tolist()))
+
+        stops = np.cumsum([len(w.encode()) + 1 for w in words])
+        n_a, n_b, n_links = 0, 0, 0
+        for word, a_stop, b_stop, stop in zip(words, *(np.searchsorted(ends, stops, "right").tolist() for ends in (a_ends, b_ends, a_ends[a_last]))):
+            self.memo[word] = (a_stop - n_a, b_stop - n_b, b"".join(written[n_a + n_b : a_stop + b_stop]), pairs[4 * n_links : 4 * stop])
+            n_a, n_b, n_links = a_stop, b_stop, stop
 
 
 def _marks(places: np.ndarray, stop: int) -> np.ndarray:
@@ -160,8 +199,10 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id", t
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner_of(*files.value).align
         for rows in batches:
-            *found, links = zip(*(align(t.as_py()) for t in rows["text"])) if rows.num_rows else [()] * 6
-            columns = [pa.array(c, pa.int64()) for c in found[:4]] + [pa.array(found[4], pa.string()), pa.array([p.tobytes() for p in links], pa.binary())]
+            blocks = (rows["text"].slice(at, BLOCK_TEXTS).to_pylist() for at in range(0, rows.num_rows, BLOCK_TEXTS))
+            found = zip(*itertools.chain.from_iterable(map(align, blocks)))
+            kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+            columns = [pa.array(c, kind) for c, kind in itertools.zip_longest(found, kinds, fillvalue=())]
             yield pa.RecordBatch.from_arrays([rows["key"], rows["copies"], *columns], schema.names)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
