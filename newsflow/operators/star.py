@@ -140,6 +140,16 @@ def key_violations(dims: dict[str, tuple[DataFrame, str, str]], fact: DataFrame,
     return out
 
 
+def append_members(existing: DataFrame, names: DataFrame, key: str, name: str) -> DataFrame:
+    """``existing`` with the names that it lacks, null included, under the keys
+    after its greatest one, null first, then by code point."""
+    known = existing.select(F.col(name).alias("_known"), F.lit(True).alias("_is_known"))
+    fresh = names.select(name).distinct().join(known, F.col(name).eqNullSafe(F.col("_known")), "left_anti")
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    numbered = dense_keys(fresh, name, "_k").select((F.col("_k") + top).cast("int").alias(key), name)
+    return existing.select(key, name).unionByName(numbered)
+
+
 def extend_dimension(existing: DataFrame, names: DataFrame, key: str = "id_author", name: str = "author_name") -> DataFrame:
     """Keep every existing (key, name) and give names not yet present new
     keys max(key)+1, +2, ... in code-point order; ``is_new`` marks them.

@@ -67,7 +67,8 @@ def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
     columns = "id bigint, run_id bigint, page_offset bigint, position int, lateness_days double"
     if not merge.exists(spark, late):
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(late)  # without late rows there is no file to take a schema from
+    rows = spark.read.schema(columns).parquet(late)  # without late rows there is no file to take a schema from
+    return rows.select("id", "run_id", "page_offset", "position", "lateness_days")  # not the batch that wrote them
 
 
 def stream_topic_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -125,7 +125,7 @@ def _names(spark: SparkSession, base: str) -> DataFrame:
 
 def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Overwrite the catalog table ``name`` and read it back."""
-    db = _job_database()
+    db = job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
     catalog.save_table(rows, db, name)
     return catalog.read_table(spark, db, name)
@@ -148,18 +148,22 @@ def author_topic_profile(spark: SparkSession, base: str) -> DataFrame:
     return rep.author_topic_profile(labelled_current(spark, base))
 
 
-def _star(spark: SparkSession, base: str, totals: str = "cells") -> dict[str, DataFrame]:
-    c = saved(curated(spark, base).select("author_name", "news_site", "category"), "star-rows")
-    dims = {
-        "dim_author": star.dim_author(c),
-        "dim_site": star.dim_site(c),
-        "dim_category": star.dim_category(c),
-    }
-    dims = {k: saved(v, k) for k, v in dims.items()}
+def star_tables(articles: DataFrame, t: Tables, totals: str = "cells") -> dict[str, DataFrame]:
+    """The star over these stored rows, with the curated rows it counts."""
+    rows = build_curated(latest_versions(articles), t.taxonomy, t.gazetteer, t.lexicon)
+    c = saved(rows.select("author_name", "news_site", "category"), "star-rows")
+    builders = {"dim_author": star.dim_author, "dim_site": star.dim_site, "dim_category": star.dim_category}
+    stored = run_concurrently([lambda name=name, build=build: saved(build(c), name) for name, build in builders.items()])
+    dims = dict(zip(builders, stored))
     fact = star.fact_news(c, dims["dim_author"], dims["dim_site"], dims["dim_category"], totals=totals)
     return {**dims, "fact_news": fact, "curated": c}
 
 
+def _star(spark: SparkSession, base: str, totals: str = "cells") -> dict[str, DataFrame]:
+    t = Tables(spark, base)
+    return star_tables(t.articles, t, totals)
+
+
 def fact_news(spark: SparkSession, base: str) -> DataFrame:
     return _star(spark, base)["fact_news"]
 
@@ -288,14 +292,14 @@ def run_concurrently(tasks: list) -> list:
         return [f.result() for f in futures]
 
 
-def _job_database() -> str:
+def job_database() -> str:
     return "newsflow_" + uuid.uuid4().hex[:10]
 
 
 def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     out = work_dir(spark, "refresh")
-    result = refresh(spark, t.articles, t.taxonomy, t.gazetteer, t.lexicon, out, _job_database())
+    result = refresh(spark, t.articles, t.taxonomy, t.gazetteer, t.lexicon, out, job_database())
     return result.curated
 
 
@@ -321,7 +325,7 @@ def named_fact(spark: SparkSession, database: str) -> DataFrame:
 
 def feed_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """From raw feed responses to the stored star schema in one run."""
-    t, out, db = Tables(spark, base), work_dir(spark, "feed-load"), _job_database()
+    t, out, db = Tables(spark, base), work_dir(spark, "feed-load"), job_database()
     catalog.ensure_database(spark, db, os.path.join(out, "warehouse"))
     catalog.create_star(spark, db)
     load_feed(spark, t.feed_pages, t.taxonomy, t.gazetteer, t.lexicon, out, db)
@@ -332,7 +336,7 @@ def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Overwrite the three dimensions and then the fact in the catalog,
     check the keys of what was stored and return the stored fact."""
     parts = _star(spark, base)
-    db = _job_database()
+    db = job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
     catalog.save_star(parts, db)
     stored = catalog.read_star(spark, db)
@@ -351,7 +355,7 @@ def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def star_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     parts = _star(spark, base)
-    db = _job_database()
+    db = job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
     catalog.save_star(parts, db)
     stored = catalog.read_star(spark, db)
@@ -364,7 +368,7 @@ def star_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 def fact_append(spark: SparkSession, base: str, runs: int = 2) -> DataFrame:
     """The stored fact after ``runs`` identical appends into an empty table."""
     fact = saved(_star(spark, base)["fact_news"], "fact")
-    db = _job_database()
+    db = job_database()
     catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "fact"), "warehouse"))
     for _ in range(runs):
         catalog.save_table(fact, db, "fact_news", mode="append")
@@ -386,14 +390,21 @@ def archive_columns() -> list[str]:
 
 def archive_year_slice(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
     """Read one year back from the archive (default: the latest year
-    present); only that partition is scanned."""
+    present; without any, no rows); only that partition is scanned."""
     path = os.path.join(work_dir(spark, "archive"), "archive")
     archive.write_archive(archive.archive_rows(curated(spark, base)), path)
     if year is None:
         year = archive.read_archive(spark, path).agg(F.max("year")).first()[0]
-    return archive.read_year(spark, path, int(year)).select(
-        "id", "author_name", "news_site", "category", "published_at", "year"
-    )
+    columns = ["id", "author_name", "news_site", "category", "published_at", "year"]
+    if year is None:  # no row has a publication year
+        return archive.read_archive(spark, path).select(*columns).limit(0)
+    return archive.read_year(spark, path, int(year)).select(*columns)
+
+
+def newest_run_start(articles: DataFrame):
+    """When the run that fetched last began (None without rows)."""
+    runs = articles.groupBy("run_id").agg(F.min("fetched_at").alias("start"), F.max("fetched_at").alias("end"))
+    return runs.agg(F.max_by("start", F.struct("end", "run_id"))).first()[0]
 
 
 def archive_dynamic_overwrite(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
@@ -405,9 +416,7 @@ def archive_dynamic_overwrite(spark: SparkSession, base: str, cutoff=None) -> Da
     t = Tables(spark, base)
     articles = t.articles
     if cutoff is None:
-        runs = articles.groupBy("run_id").agg(F.min("fetched_at").alias("start"), F.max("fetched_at").alias("end"))
-        newest = runs.agg(F.max_by("start", F.struct("end", "run_id"))).first()
-        cutoff = newest[0]
+        cutoff = newest_run_start(articles)
     cut = F.lit(cutoff).cast("timestamp")
     path = os.path.join(work_dir(spark, "archive"), "archive")
 
