@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import is_blank_text, sorted_join
-from newsflow.operators.dictionaries import compile_gazetteer, compile_lexicon, compile_taxonomy
 from newsflow.operators.entities import (
     ENTITY_COLUMNS,
     KEYWORD_TAGS,
-    keyword_tokens,
     span_texts,
-    spans_column,
+    with_keyword_tokens,
+    with_spans,
 )
-from newsflow.functions.text import tokens
 from newsflow.operators.topics import TOKEN, with_topic
 
 CURATED_COLUMNS = [
@@ -56,20 +54,13 @@ def enrich(
     with ', ', or 'None' when empty or when the text is null or empty;
     category is '' for null or empty text.
     """
-    cats = compile_taxonomy(taxonomy)
-    phrases = compile_gazetteer(gazetteer)
-    words = compile_lexicon(lexicon, keyword_tags)
     blank = is_blank_text(F.col(text))
-    with_toks = articles.withColumn("_toks", tokens(text))
-    with_spans = with_toks.withColumn("_spans", spans_column(F.col("_toks"), phrases)).withColumn(
-        "_kw", keyword_tokens(F.col("_toks"), words)
-    )
-    out = with_spans
+    out = with_keyword_tokens(with_spans(articles, gazetteer, text, "_spans"), lexicon, text, "_kw", keyword_tags)
     for column, label in ENTITY_COLUMNS.items():
         out = out.withColumn(column, F.when(blank, F.lit("None")).otherwise(sorted_join(span_texts(F.col("_spans"), label))))
     out = out.withColumn("key_words", F.when(blank, F.lit("None")).otherwise(sorted_join(F.col("_kw"))))
-    out = with_topic(out, cats, text, mode)
-    return out.drop("_toks", "_spans", "_kw")
+    out = with_topic(out, taxonomy, text, mode)
+    return out.drop("_spans", "_kw")
 
 
 def curated_articles(

@@ -4,8 +4,8 @@ The taxonomy, gazetteer and lexicon are configuration: a few dozen to a few
 thousand rows that do not grow with the article data.  They are read with
 Spark, checked for size, brought to the driver once and compiled into
 literal expressions, so the per-article work runs as generated JVM code with
-no Python and no join.  A table over the limit is refused with a clear error
-rather than silently truncated.
+no Python and no join.  A table over the limit raises ``TooLarge``; callers then
+join it to the texts instead (see ``dictionary_joins``).
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ from newsflow.functions.text import TOKEN_PATTERN
 MAX_DICTIONARY_ROWS = 20_000
 
 
+class TooLarge(ValueError):
+    """The table has too many rows to be compiled into an expression."""
+
+
 def collect_small(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ROWS) -> list:
     """Collect a configuration table after proving it is small."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a small dictionary")
+        raise TooLarge(f"{what} has more than {limit} rows; it is not a small dictionary")
     return rows
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import is_blank_text, let, sorted_join, tokens
-from newsflow.operators.dictionaries import Phrase, compile_gazetteer, compile_lexicon
+from newsflow.operators.dictionaries import Phrase, TooLarge, compile_gazetteer, compile_lexicon
+from newsflow.operators.dictionary_joins import lexicon_words, phrase_spans
 
 SPAN_TYPE = "array<struct<start:int,text:string,label:string>>"
 ENTITY_COLUMNS = {"entity_company": "ORG", "entity_people": "PERSON", "entity_place": "LOC"}
@@ -66,7 +67,13 @@ def _scan(toks: Column, phrases: list[Phrase], empty: Column) -> Column:
 
 
 def with_spans(df: DataFrame, gazetteer: DataFrame | list[Phrase], text: str = "summary", out: str = "spans") -> DataFrame:
-    phrases = gazetteer if isinstance(gazetteer, list) else compile_gazetteer(gazetteer)
+    """Add the spans of ``text``.  A gazetteer too large to compile is joined,
+    which needs a unique ``id``."""
+    try:
+        phrases = gazetteer if isinstance(gazetteer, list) else compile_gazetteer(gazetteer)
+    except TooLarge:
+        found = phrase_spans(df, gazetteer, text).withColumnRenamed("spans", out)
+        return df.join(found, "id", "left").withColumn(out, F.coalesce(out, F.array().cast(SPAN_TYPE)))
     tmp = "_toks_" + out
     return (
         df.withColumn(tmp, tokens(text))
@@ -97,12 +104,23 @@ def keyword_tokens(toks: Column, words: list[str]) -> Column:
     return F.filter(toks, lambda t: F.lower(t).isin(words))
 
 
+def with_keyword_tokens(df: DataFrame, lexicon: DataFrame | list[str], text: str, out: str, tags: tuple[str, ...]) -> DataFrame:
+    """Add the lexicon words of ``text`` as an array.  A lexicon too large to
+    compile is joined, which needs a unique ``id``."""
+    try:
+        words = lexicon if isinstance(lexicon, list) else compile_lexicon(lexicon, tags)
+    except TooLarge:
+        found = lexicon_words(df, lexicon, tags, text).withColumnRenamed("words", out)
+        return df.join(found, "id", "left").withColumn(out, F.coalesce(out, F.array().cast("array<string>")))
+    return df.withColumn(out, keyword_tokens(tokens(text), words))
+
+
 def with_keywords(df: DataFrame, lexicon: DataFrame | list[str], text: str = "summary", out: str = "key_words",
                   tags: tuple[str, ...] = KEYWORD_TAGS) -> DataFrame:
     """Add the sorted, comma-joined distinct keywords of ``text``."""
-    words = lexicon if isinstance(lexicon, list) else compile_lexicon(lexicon, tags)
-    kw = keyword_tokens(tokens(text), words)
-    return df.withColumn(out, F.when(is_blank_text(F.col(text)), F.lit("")).otherwise(sorted_join(kw)))
+    df = with_keyword_tokens(df, lexicon, text, "_kw_" + out, tags)
+    kw = F.col("_kw_" + out)
+    return df.withColumn(out, F.when(is_blank_text(F.col(text)), F.lit("")).otherwise(sorted_join(kw))).drop("_kw_" + out)
 
 
 def article_keywords(articles: DataFrame, lexicon: DataFrame, text: str = "summary") -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import is_blank_text, let, lower_tokens
-from newsflow.operators.dictionaries import Category, compile_taxonomy, split_tokens
+from newsflow.operators.dictionaries import Category, TooLarge, compile_taxonomy, split_tokens
+from newsflow.operators.dictionary_joins import best_categories, keyword_scores
 
 TOKEN = "token"
 PHRASE = "phrase"
@@ -104,8 +105,12 @@ def label_from_scores(scores: Column, text: Column, default_label: str | None =
 
 def topic_scores(articles: DataFrame, taxonomy: DataFrame, text: str = "summary", mode: str = TOKEN) -> DataFrame:
     """One row per (id, category) with the keyword hit score, for articles
-    whose text is neither null nor empty."""
-    cats = compile_taxonomy(taxonomy)
+    whose text is neither null nor empty.  With a taxonomy too large to
+    compile, only categories with a hit have rows."""
+    try:
+        cats = compile_taxonomy(taxonomy)
+    except TooLarge:
+        return keyword_scores(articles, taxonomy, text, phrases=mode == PHRASE)
     return (
         articles.where(~is_blank_text(F.col(text)))
         .select("id", lower_tokens(text).alias("_ltoks"))
@@ -122,8 +127,15 @@ def with_topic(
     out: str = "category",
     default_label: str | None = None,
 ) -> DataFrame:
-    """Add the topic label of ``text`` as column ``out``."""
-    cats = taxonomy if isinstance(taxonomy, list) else compile_taxonomy(taxonomy)
+    """Add the topic label of ``text`` as column ``out``.  A taxonomy too large
+    to compile is joined, which needs a unique ``id``."""
+    try:
+        cats = taxonomy if isinstance(taxonomy, list) else compile_taxonomy(taxonomy)
+    except TooLarge:
+        best, first = best_categories(keyword_scores(df, taxonomy, text, phrases=mode == PHRASE), taxonomy)
+        label = F.coalesce(out, F.lit(first if default_label is None else default_label))
+        found = df.join(best.withColumnRenamed("category", out), "id", "left")
+        return found.withColumn(out, F.when(is_blank_text(F.col(text)), F.lit("")).otherwise(label))
     tmp = "_ltoks_" + out
     withtoks = df.withColumn(tmp, lower_tokens(text))
     scores = score_column(F.col(tmp), cats, mode)
