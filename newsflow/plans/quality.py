@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.operators import misspellings
 from newsflow.operators import quality as q
 from newsflow.operators.current import first_deliveries, latest_versions
 from newsflow.sources.tables import Tables
@@ -83,3 +84,8 @@ def upsert_landing(spark: SparkSession, base: str) -> DataFrame:
 
     table = os.path.join(work_dir(spark, "landing"), "articles")
     return upsert_runs(spark, Tables(spark, base).articles, table)
+
+
+def author_misspellings(spark: SparkSession, base: str) -> DataFrame:
+    """Author names one or two characters apart, as candidates for merging."""
+    return misspellings.author_misspellings(Tables(spark, base).articles)

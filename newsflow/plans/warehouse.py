@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import reports as rep
 from newsflow.operators import star
+from newsflow.operators.as_of import topic_trend_as_of as trend_as_of
 from newsflow.operators.current import latest_versions
 from newsflow.operators.curate import curated_articles as build_curated
 from newsflow.operators.curate import preview
 from newsflow.operators.ingest import ingest
+from newsflow.operators.reach import monthly_authors, reach_by_span
 from newsflow.operators.topics import TOKEN, with_topic
 from newsflow.session import saved, work_dir
 from newsflow.sources import archive, catalog
@@ -435,3 +437,15 @@ def landing_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(work_dir(spark, "landing"), "articles")
     write_landing(conform(cur, LANDED_ARTICLE_SCHEMA), path)
     return read_landing(spark, path)
+
+
+def topic_trend_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly topic trend as it stood at the start of every past month."""
+    t = Tables(spark, base)
+    return trend_as_of(t.articles, t.taxonomy)
+
+
+def author_reach_by_span(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct authors per site over every span of months, answered
+    from one stored summary per site and month."""
+    return reach_by_span(saved(monthly_authors(_fanout(spark, base)), "monthly-authors"))

@@ -69,6 +69,7 @@ QUERIES = {
     "upsert_landing": quality.upsert_landing,
     "author_name_variants": quality.author_name_variants,
     "trending_topics_growth": warehouse.trending_topics_growth,
+    "topic_trend_as_of": warehouse.topic_trend_as_of,
     "ingest_articles": feed.ingest_articles,
     "stream_feed_ingest": streams.stream_feed_ingest,
     "stream_dedup_articles": streams.stream_dedup_articles,
