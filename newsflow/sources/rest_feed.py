@@ -9,11 +9,14 @@ records.
 Options:
 
 * ``url``: base URL; a page is requested as
-  ``{url}/{resource}/?limit={limit}&offset={offset}``.  A ``replay://<dir>``
-  URL reads recorded responses instead (see :func:`replay_fetch`).
+  ``{url}/{resource}/?limit={limit}&offset={offset}``.
+* ``fetch``: ``module:function`` to ask for pages instead of :func:`http_fetch`,
+  with the same arguments and result, for services that need a login or
+  another protocol.  The module must be importable on driver and executors.
 * ``resource`` (``articles``, ``blogs`` or ``reports``), ``page_size``
   (default 10), ``offset`` (default 0) and ``limit`` (records; default: up to
-  the envelope's ``count`` field, read from the first page on the driver).
+  the envelope's ``count`` field, read from the first page on the driver, or
+  without that field until a page comes back empty).
 * ``max_parallel``: cap on concurrent page fetches (partitions), to respect
   the service's rate limits (default 8).
 * ``max_retries`` (default 5) and ``wait_seconds`` (default 60): a throttled
@@ -21,18 +24,23 @@ Options:
   read with the run, resource and offset in the message, so nothing is
   written by the failed job.
 * ``run_id``: tag for the rows (default 0).
+
+``spark.readStream.format("newsfeed")`` reads what is added to the end of a feed
+that lists its oldest records first.  Its progress is the number of records read,
+so a restarted query goes on where the last finished batch ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import importlib
+import itertools
 import json
-import os
 import time
 import urllib.error
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 FEED_SCHEMA = (
     "page_id bigint, run_id bigint, resource string, page_offset bigint, page_limit int, "
@@ -54,31 +62,12 @@ def http_fetch(url: str, resource: str, offset: int, limit: int, attempt: int, t
         return err.code, err.read().decode("utf-8", "replace")
 
 
-def replay_fetch(folder: str, resource: str, offset: int, limit: int, attempt: int):
-    """Serve a page from recorded responses.
-
-    ``<folder>/<resource>.jsonl`` holds the records of the resource in feed
-    order; a page is the slice [offset, offset + limit) in the feed's
-    envelope.  ``<folder>/<resource>-<offset>.status`` may hold the statuses
-    of successive attempts of that request (for example ``429 200``)."""
-    status_file = os.path.join(folder, f"{resource}-{offset}.status")
-    status = 200
-    if os.path.exists(status_file):
-        codes = [int(x) for x in open(status_file, encoding="utf-8").read().split()]
-        status = codes[min(attempt, len(codes) - 1)]
-    if status != 200:
-        return status, json.dumps({"detail": "error"})
-    with open(os.path.join(folder, f"{resource}.jsonl"), encoding="utf-8") as fh:
-        records = [json.loads(line) for line in fh if line.strip()]
-    page = records[offset:offset + limit]
-    return 200, json.dumps({"count": len(records), "next": None, "previous": None, "results": page})
-
-
-def _fetcher(url: str):
-    if url.startswith("replay://"):
-        folder = url[len("replay://"):]
-        return lambda resource, offset, limit, attempt: replay_fetch(folder, resource, offset, limit, attempt)
-    return lambda resource, offset, limit, attempt: http_fetch(url, resource, offset, limit, attempt)
+def fetcher(name: str | None):
+    """The function that asks for a page: ``module:function`` or the default."""
+    if not name:
+        return http_fetch
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
 
 
 def record_count(body: str) -> int:
@@ -91,9 +80,12 @@ def record_count(body: str) -> int:
 
 
 class PageGroup(InputPartition):
-    def __init__(self, index: int, pages: list[tuple[int, int]]):
+    """Pages that one task asks for: (offset, limit) each, or without an end
+    every ``step`` records from ``start`` until a page is empty."""
+
+    def __init__(self, index: int, pages: list[tuple[int, int]] | None, start: int = 0, step: int = 0):
         super().__init__(index)
-        self.pages = pages
+        self.pages, self.start, self.step = pages, start, step
 
 
 class FeedReader(DataSourceReader):
@@ -107,12 +99,13 @@ class FeedReader(DataSourceReader):
         self.max_retries = int(options.get("max_retries", 5))
         self.wait = float(options.get("wait_seconds", 60))
         self.run_id = int(options.get("run_id", 0))
+        self.fetch = options.get("fetch")
 
     def _get(self, offset: int, limit: int):
-        fetch = _fetcher(self.url)
+        fetch = fetcher(self.fetch)
         for attempt in range(self.max_retries + 1):
             requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, body = fetch(self.resource, offset, limit, attempt)
+            status, body = fetch(self.url, self.resource, offset, limit, attempt)
             if status != 429:
                 return requested, status, body, attempt
             if attempt < self.max_retries:
@@ -121,30 +114,71 @@ class FeedReader(DataSourceReader):
             f"feed {self.resource} run {self.run_id} offset {offset}: still throttled after {self.max_retries} retries"
         )
 
+    def page(self, offset: int, limit: int):
+        """(request time, body) of a page that must succeed."""
+        requested, status, body, _ = self._get(offset, limit)
+        if status != 200:
+            raise FeedError(f"feed {self.resource} run {self.run_id} offset {offset}: HTTP {status}")
+        return requested, body
+
+    def total(self) -> int | None:
+        """Records in the feed, if its envelope tells."""
+        envelope = json.loads(self.page(self.offset, self.page_size)[1])
+        return None if envelope.get("count") is None else int(envelope["count"])
+
     def partitions(self):
-        end = None if self.limit is None else self.offset + self.limit
+        return self.groups(self.offset, self.total() if self.limit is None else self.offset + self.limit)
+
+    def groups(self, start: int, end: int | None) -> list[PageGroup]:
+        """The pages from ``start`` up to ``end``, dealt to at most ``max_parallel`` tasks."""
         if end is None:
-            _, status, body, _ = self._get(self.offset, self.page_size)
-            if status != 200:
-                raise FeedError(f"feed {self.resource} run {self.run_id} offset {self.offset}: HTTP {status}")
-            end = int(json.loads(body).get("count") or 0)
-        pages = [(o, min(self.page_size, end - o)) for o in range(self.offset, end, self.page_size)]
-        groups = max(1, min(self.max_parallel, len(pages)))
-        return [PageGroup(i, pages[i::groups]) for i in range(groups)] if pages else []
+            return [PageGroup(i, None, start + i * self.page_size, self.max_parallel * self.page_size) for i in range(self.max_parallel)]
+        pages = [(o, min(self.page_size, end - o)) for o in range(start, end, self.page_size)]
+        groups = min(self.max_parallel, len(pages))
+        return [PageGroup(i, pages[i::groups]) for i in range(groups)]
 
     def read(self, partition: PageGroup):
-        for offset, limit in partition.pages:
-            while limit > 0:
-                requested, status, body, _ = self._get(offset, limit)
-                if status != 200:
-                    raise FeedError(f"feed {self.resource} run {self.run_id} offset {offset}: HTTP {status}")
+        endless = partition.pages is None
+        pages = ((o, self.page_size) for o in itertools.count(partition.start, partition.step)) if endless else partition.pages
+        for first, limit in pages:
+            offset, stop = first, first + limit
+            while offset < stop:
+                requested, body = self.page(offset, stop - offset)
                 page_id = self.run_id * 1_000_000_000 + offset
-                yield (page_id, self.run_id, self.resource, offset, limit, requested, status, body)
+                yield (page_id, self.run_id, self.resource, offset, stop - offset, requested, 200, body)
                 # A server may give fewer records than asked for; the rest of the page is asked for next.
                 given = record_count(body)
                 if not given:
                     break
-                offset, limit = offset + given, limit - given
+                offset += given
+            if endless and offset == first:
+                return
+
+
+class FeedStreamReader(DataSourceStreamReader):
+    """Records added to the end of a feed since the last batch."""
+
+    def __init__(self, options: dict):
+        self.pages = FeedReader(options)
+        self.known = self.pages.offset
+
+    def initialOffset(self) -> dict:
+        return {"records": self.pages.offset}
+
+    def latestOffset(self) -> dict:
+        total = self.pages.total()
+        if total is None:  # go on from the last known end until a page is empty
+            total = self.known
+            while given := record_count(self.pages.page(total, self.pages.page_size)[1]):
+                total += given
+        self.known = max(self.known, total)
+        return {"records": self.known}
+
+    def partitions(self, start: dict, end: dict) -> list[PageGroup]:
+        return self.pages.groups(start["records"], end["records"])
+
+    def read(self, partition: PageGroup):
+        return self.pages.read(partition)
 
 
 class FeedSource(DataSource):
@@ -160,6 +194,9 @@ class FeedSource(DataSource):
     def reader(self, schema):
         return FeedReader(self.options)
 
+    def streamReader(self, schema):
+        return FeedStreamReader(self.options)
+
 
 def register(spark) -> None:
     """Register the ``newsfeed`` format with the session."""
@@ -169,10 +206,17 @@ def register(spark) -> None:
     spark.dataSource.register(FeedSource)
 
 
+def _options(reader, url: str, resource: str, options: dict):
+    return reader.format("newsfeed").options(url=url, resource=resource, **{key: str(value) for key, value in options.items()})
+
+
 def read_feed(spark, url: str, resource: str = "articles", **options):
     """Pages of ``resource`` as a DataFrame in the ``feed_pages`` shape."""
     register(spark)
-    reader = spark.read.format("newsfeed").option("url", url).option("resource", resource)
-    for key, value in options.items():
-        reader = reader.option(key, str(value))
-    return reader.load()
+    return _options(spark.read, url, resource, options).load()
+
+
+def stream_feed(spark, url: str, resource: str = "articles", **options):
+    """Pages with the records added to ``resource``, as a streaming DataFrame."""
+    register(spark)
+    return _options(spark.readStream, url, resource, options).load()

@@ -7,21 +7,29 @@ import tempfile
 import pytest
 
 from newsflow.operators.ingest import LANDED_COLUMNS
-from newsflow.sources import feed
-from newsflow.sources.rest_feed import FeedReader, PageGroup, read_feed
+from newsflow.sources import feed, rest_feed
+from newsflow.sources.rest_feed import FeedReader, PageGroup
 
 
-def recorded(n=250, statuses=None):
-    folder = tempfile.mkdtemp(prefix="feed-replay-")
+def add_records(folder, first, last):
     for resource in ("articles", "blogs", "reports"):
-        with open(os.path.join(folder, f"{resource}.jsonl"), "w", encoding="utf-8") as fh:
-            for i in range(n):
+        with open(os.path.join(folder, f"{resource}.jsonl"), "a", encoding="utf-8") as fh:
+            for i in range(first, last + 1):
                 # made-up records for the test
-                fh.write(json.dumps({"id": i + 1, "title": f"t{i + 1}", "news_site": "A", "summary": "s"}) + "\n")
+                fh.write(json.dumps({"id": i, "title": f"t{i}", "news_site": "A", "summary": "s"}) + "\n")
+
+
+def recorded(n=250, statuses=None):
+    folder = tempfile.mkdtemp(prefix="feed-replay-")
+    add_records(folder, 1, n)
     for (resource, offset), codes in (statuses or {}).items():
         with open(os.path.join(folder, f"{resource}-{offset}.status"), "w", encoding="utf-8") as fh:
             fh.write(" ".join(map(str, codes)))
-    return "replay://" + folder
+    return folder
+
+
+def read_feed(spark, folder, resource="articles", fetch="tests.replay_feed:fetch", **options):
+    return rest_feed.read_feed(spark, folder, resource, fetch=fetch, **options)
 
 
 @pytest.mark.parametrize("resource", ["articles", "blogs", "reports"])
@@ -71,3 +79,26 @@ def test_pages_cut_short_by_the_server_are_asked_for_to_their_end(monkeypatch):
     monkeypatch.setattr(FeedReader, "_get", at_most_four)
     rows = FeedReader({"url": "http://feed.example"}).read(PageGroup(0, [(0, 10), (10, 10), (20, 10)]))
     assert [r["id"] for row in rows for r in json.loads(row[-1])["results"]] == list(range(23))
+
+
+@pytest.mark.parametrize("n", [0, 7, 250])
+def test_feed_without_a_count_is_read_until_a_page_is_empty(spark, n):
+    pages = read_feed(spark, recorded(n), fetch="tests.replay_feed:fetch_without_count", page_size=20, wait_seconds=0)
+    assert sorted(r.id for r in feed.feed_scan(pages).collect()) == list(range(1, n + 1))
+
+
+@pytest.mark.parametrize("fetch", ["fetch", "fetch_without_count"])
+def test_restarted_stream_neither_loses_nor_repeats_records(spark, fetch):
+    folder, work = recorded(45), tempfile.mkdtemp(prefix="feed-stream-")
+
+    def run():
+        pages = rest_feed.stream_feed(spark, folder, fetch=f"tests.replay_feed:{fetch}", page_size=10, wait_seconds=0)
+        query = pages.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").start(f"{work}/pages")
+        query.processAllAvailable()
+        query.stop()
+        return sorted(r.id for r in feed.feed_scan(spark.read.parquet(f"{work}/pages")).collect())
+
+    assert run() == list(range(1, 46))
+    assert run() == list(range(1, 46))
+    add_records(folder, 46, 73)
+    assert run() == list(range(1, 74))
