@@ -62,11 +62,19 @@ class Tagger:
     shapes: dict[str, np.ndarray]
     unseen: np.ndarray
 
+    def _emits(self, word: str, shape: str) -> np.ndarray:
+        """How probable a word is for each tag: as written, in lower case, as at
+        the start of a sentence, or by its shape."""
+        for table, term in ((self.words, word), (self.words, word.lower()), (self.shapes, shape)):
+            if term in table:
+                return table[term]
+        return self.unseen
+
     def tag(self, words: list[str], shapes: list[str]) -> list[str]:
         """The most probable tags of one text."""
         if not len(words):
             return []
-        seen = [self.words.get(w, self.shapes.get(s, self.unseen)) for w, s in zip(words, shapes)]
+        seen = [self._emits(w, s) for w, s in zip(words, shapes)]
         best, back = self.start + seen[0], []
         for row in seen[1:]:
             paths = best[:, None] + self.follows
@@ -95,17 +103,21 @@ def fit(tagged: DataFrame, vocabulary: int = 50_000) -> Tagger:
     if not tags:
         raise ValueError("no tagged tokens to learn from")
 
-    def frequent(term: Column) -> pd.DataFrame:
-        counts = tagged.where("tag IS NOT NULL").groupBy(term.alias("term"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    learnt = tagged.where("tag IS NOT NULL").groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
+    learnt = saved(learnt, "word-tags")
+    uses = _table(learnt.groupBy(F.lit("all").alias("term"), "tag").agg(F.sum("n").alias("n")).toPandas(), "term", tags).loc["all"]
+
+    def logs(counts: DataFrame) -> dict[str, np.ndarray]:
         top = counts.groupBy("term").agg(F.sum("n").alias("all")).orderBy(F.col("all").desc(), "term").limit(vocabulary)
-        return _table(counts.join(top, "term").toPandas(), "term", tags)
+        table = _table(counts.join(top, "term").toPandas(), "term", tags)
+        return dict(zip(table.index, np.log(table / uses).to_numpy()))
 
-    words, shapes = frequent(F.col("word")), frequent(word_shape(F.col("word")))
-    uses = shapes.sum()  # of each tag
+    # How many different words a tag has, for the times it is used, tells how often it has a new one.
+    shapes = learnt.groupBy(word_shape(F.col("word")).alias("term"), "tag").agg(F.count(F.lit(1)).alias("n"))
     follows = _table(order, "before", tags).reindex([START, *tags], fill_value=SMOOTHING)
     follows = np.log(follows.div(follows.sum(axis=1), axis=0).to_numpy())
-    logs = [dict(zip(table.index, np.log(table / uses).to_numpy())) for table in (words, shapes)]
-    return Tagger(tags, follows[0], follows[1:], *logs, np.log(SMOOTHING / uses.to_numpy()))
+    words = learnt.select(F.col("word").alias("term"), "tag", "n")
+    return Tagger(tags, follows[0], follows[1:], logs(words), logs(shapes), np.log(SMOOTHING / uses.to_numpy()))
 
 
 def named_entities(words: list[str], tags: list[str]) -> list[dict]:
