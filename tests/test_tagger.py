@@ -35,8 +35,8 @@ def test_words_that_no_dictionary_has(spark):
     articles = [(n, f"the {a}ous {b}tion {a}ates the {b}ous {a}tion") for n, (a, b) in enumerate(itertools.product(parts, parts))]
     gazetteer = spark.createDataFrame([], "phrase string, label string")
     fitted = tagger.fit(tagger.tagged_tokens(spark.createDataFrame(articles, "id long, summary string"), gazetteer, lexicon))
-    found = tagger.annotated(spark.createDataFrame([(1, "the fipous wugtion blickates the quxtion")], "id long, summary string"), fitted).first()
-    assert found.tags == ["OTHER", "ADJ", "NOUN", "VERB", "OTHER", "NOUN"]
+    found = tagger.annotated(spark.createDataFrame([(1, "the fipous wugtion blickates the jexous quxtion")], "id long, summary string"), fitted).first()
+    assert found.tags == ["OTHER", "ADJ", "NOUN", "VERB", "OTHER", "ADJ", "NOUN"]
 
 
 def test_entities_and_odd_texts(spark):
