@@ -43,8 +43,8 @@ LONG_SPACE = re.compile(r"\s{20000}")
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Texts looked at together for words that are new, and words remembered in a worker.
 BLOCK_TEXTS = 256
-MEMO_WORDS = 200_000
-RUN_WORDS = 400  # tokenized in one go
+MEMO_WORDS = 400_000
+RUN_WORDS = 2000  # tokenized in one go
 # Texts that hold at least this share of all rows are at most 1/HOT_SHARE.
 HOT_SHARE = 0.001
 
@@ -72,6 +72,7 @@ class Aligner:
         # Ids as written in a digest, followed by each sign that can come after.
         ends = [(self.a_bytes, b","), (self.a_bytes, b"|"), (self.b_bytes, b","), (self.b_bytes, b";")]
         self.written = [b"%d%s" % (i, sign) for table, sign in ends for i in range(len(table))]
+        self.written_sizes = np.array([len(w) for w in self.written])
 
     @functools.cached_property
     def exact(self) -> Tokenizer:
@@ -130,13 +131,16 @@ class Aligner:
         a_group, b_group = a_cut.cumsum() - a_cut, b_cut.cumsum() - b_cut
         row[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = a + len(self.a_bytes) * a_cut
         row[np.arange(len(b)) + a_last[b_group] + 1] = 2 * len(self.a_bytes) + b + len(self.b_bytes) * b_cut
-        written = list(map(self.written.__getitem__, row.tolist()))
+        written = b"".join(map(self.written.__getitem__, row.tolist()))
+        ends = np.concatenate([[0], self.written_sizes[row].cumsum()])
 
         stops = np.cumsum([len(w.encode()) + 1 for w in words])
-        n_a, n_b, n_links = 0, 0, 0
-        for word, a_stop, b_stop, stop in zip(words, *(np.searchsorted(ends, stops, "right").tolist() for ends in (a_ends, b_ends, a_ends[a_last]))):
-            self.memo[word] = (a_stop - n_a, b_stop - n_b, b"".join(written[n_a + n_b : a_stop + b_stop]), pairs[4 * n_links : 4 * stop])
-            n_a, n_b, n_links = a_stop, b_stop, stop
+        n_a, n_b, n_links = (np.searchsorted(found, stops, "right") for found in (a_ends, b_ends, a_ends[a_last]))
+        sizes = (np.diff(n, prepend=0).tolist() for n in (n_a, n_b))
+        at, link = 0, 0
+        for word, a_size, b_size, end, last in zip(words, *sizes, ends[n_a + n_b].tolist(), (4 * n_links).tolist()):
+            self.memo[word] = (a_size, b_size, written[at:end], pairs[link:last])
+            at, link = end, last
 
 
 def _marks(places: np.ndarray, stop: int) -> np.ndarray:

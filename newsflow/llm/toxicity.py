@@ -67,7 +67,7 @@ def disguised_words(text: str) -> list[str]:
     found = [form for w in mixed for form in {NOT_LETTER.sub("", w.translate(LOOKALIKES)), NOT_LETTER.sub("", w)} if form]
     sizes = list(map(len, words))
     if sizes.count(1) >= SPELLED_OUT:
-        for single, row in itertools.groupby(words, lambda w: len(w) == 1):
+        for single, row in itertools.groupby((w.strip(EDGES) for w in words), lambda w: len(w) == 1):
             if single and len(letters := "".join(row)) >= SPELLED_OUT:
                 found.append(letters)
     return found
