@@ -1,8 +1,9 @@
 """Licence of every file: its own statement, or that of the nearest directory.
 
-A passage of a file is compared with short licence templates by the cosine of
-sparse TF-IDF vectors; document frequencies come from all files.  Both must name
-the same licence, variant and version, else nothing is stated.  A file that
+The passages of a file that mention a licence, and the clauses in them, are compared
+with short licence templates by the cosine of sparse TF-IDF vectors; document
+frequencies come from all files with such passages.  Both must name the same
+licence, variant and version, else nothing is stated.  A file that
 is a licence file speaks for its directory and all below it, so a file without
 a statement takes the licence of its nearest ancestor that has one.
 """
@@ -37,27 +38,28 @@ BSD_END = (
     "for any direct indirect incidental special exemplary or consequential damages"
 )
 # SPDX names with their usual short statements, and the grants or titles of their full texts.
-TEMPLATES = {
+STATEMENTS = {
     "Apache-2.0": ["licensed under the apache license version 2.0", "apache license version 2.0 january 2004"],
     "MIT": [
-        "released under the mit license",
+        "released under the mit license", "mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software "
         "without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
         "and to permit persons to whom the software is furnished to do so subject to the following conditions",
     ],
     "ISC": [
-        "released under the isc license",
+        "released under the isc license", "isc license",
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
         "provided that the above copyright notice and this permission notice appear in all copies",
     ],
-    "BSD-2-Clause": ["released under the bsd 2 clause license", BSD_TERMS + BSD_END],
-    "BSD-3-Clause": ["released under the bsd 3 clause license", BSD_TERMS + BSD_NAMES + BSD_END],
+    "BSD-2-Clause": ["released under the bsd 2 clause license", "bsd 2 clause license", BSD_TERMS + BSD_END],
+    "BSD-3-Clause": ["released under the bsd 3 clause license", "bsd 3 clause license", BSD_TERMS + BSD_NAMES + BSD_END],
     "MPL-2.0": ["licensed under the mozilla public license version 2.0", "this source code form is subject to the terms of the mozilla public license v 2.0", "licensed under mpl 2.0"],
     "EPL-2.0": ["licensed under the eclipse public license version 2.0"],
     "CC0-1.0": ["licensed under cc0 1.0", "creative commons cc0 1.0 universal"],
     **{
         f"{name}-{version}": [
             f"this work is licensed under the gnu {words} public license version {version}", f"gnu {words} public license version {version}", f"licensed under the {name.lower()} version {version}",
+            f"you can redistribute it and or modify it under the terms of the gnu {words} public license as published by the free software foundation either version {version} of the license",
         ]
         for name, (words, versions) in GNU.items() for version in versions.split()
     },
@@ -68,6 +70,8 @@ TEMPLATES = {
         for short, words in SHARED.items() for version in ("2.0", "2.5", "3.0", "4.0")
     },
 }
+# Each name also as a machine-readable line of a source file.
+TEMPLATES = {name: [*texts, f"spdx license identifier {name.lower().replace('-', ' ')}"] for name, texts in STATEMENTS.items()}
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 # A passage without any of these words states no licence.
 ANCHOR = r"(?i)licen[cs]|permission|redistribution|creative commons|\bcc\b"
@@ -78,6 +82,10 @@ MARK = (
     r"by(?= (?:nc|nd|sa|[0-9]))|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives|endorse)\b"
     r"|(?<=\b(?:version|v|license|apache|gpl|lgpl|agpl|mpl|cc0|by|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives) )[0-9]+(?:\.[0-9]+)*\b"
 )
+# Where a clause ends; a point inside a version or name ends none.
+CLAUSE_END = r"[;()]|\.(?![0-9A-Za-z])"
+# What makes a clause deny a licence, in plain form.
+DENIAL = r"\b(?:not|never|no longer|cannot be|isn t)(?: [a-z]+){0,2} (?:licensed|released|covered|distributed under|available under)\b"
 # How many passages a statement may run over: a line, a title, a full text in lines.
 SPANS = (1, 2, 30)
 
@@ -91,6 +99,19 @@ def _plain(passage: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, r"((?:version|gpl|license) +[0-9])(?![0-9.])(?! clause)", "$1.0"), " +", " "))
 
 
+def _clauses(passage: Column) -> Column:
+    """The clauses of a passage that mention a licence, and their parts between
+    commas, alone and with the next one, as a version may follow a comma."""
+
+    def parts(clause: Column) -> Column:
+        between = F.split(clause, ",")
+        pairs = F.transform(between, lambda part, i: F.concat_ws(",", part, F.get(between, i + 1)))
+        return F.concat(F.array(clause), between, pairs)
+
+    found = F.filter(F.split(passage, CLAUSE_END), lambda clause: clause.rlike(ANCHOR))
+    return F.filter(F.flatten(F.transform(found, parts)), lambda text: text.rlike(ANCHOR))
+
+
 def _terms(passage: Column) -> Column:
     return F.regexp_extract_all(F.lower(passage), F.lit(TERM), F.lit(0))
 
@@ -126,8 +147,10 @@ def _best(passages: Column, templates: list[tuple[str, str, str]], idf: dict[str
 
     def stated(filled: Column) -> Column:
         starts = F.filter(F.transform(filled, lambda p, i: F.when(p.rlike(ANCHOR), i + 1)), lambda i: i.isNotNull())
-        texts = F.flatten(F.transform(starts, lambda i: F.array(*[_plain(F.array_join(F.slice(filled, i, n), " ")) for n in SPANS])))
-        return F.array_max(F.transform(F.array_distinct(texts), compared))
+        runs = F.flatten(F.transform(starts, lambda i: F.array(*[F.array_join(F.slice(filled, i, n), " ") for n in SPANS])))
+        clauses = F.flatten(F.transform(starts, lambda i: _clauses(F.element_at(filled, i))))
+        texts = F.filter(F.array_distinct(F.transform(F.concat(runs, clauses), _plain)), lambda t: ~t.rlike(DENIAL))
+        return F.array_max(F.transform(texts, compared))
 
     return F.element_at(F.transform(F.array(F.filter(passages, lambda p: F.trim(p) != "")), stated), 1)
 
@@ -147,8 +170,9 @@ def licensed(
     marks = files.sparkSession.range(1).select(F.array(*[_marks(F.lit(text)) for _, text in texts])).first()[0]
     vocabulary = sorted({t for _, text in texts for t in text.split()})
     terms = F.array_intersect(_terms(F.array_join(passages, " ")), F.array(*map(F.lit, vocabulary)))
-    counts = {r[0]: r[1] for r in files.select(F.explode(terms).alias("t")).groupBy("t").count().collect()}  # one row a template term
-    total = files.count()
+    telling = files.where(F.exists(passages, lambda p: p.rlike(ANCHOR)))
+    counts = {r[0]: r[1] for r in telling.select(F.explode(terms).alias("t")).groupBy("t").count().collect()}  # one row a template term
+    total = telling.count()
     idf = {t: log((1 + total) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
     best = _best(F.col(passages), [(*text, m) for text, m in zip(texts, marks)], idf, log(1 + total) + 1)
     stated = F.when(best["cosine"] >= threshold, best["name"])

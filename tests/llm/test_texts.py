@@ -218,3 +218,31 @@ def test_one_copy_stays_whatever_the_ids(spark):
     kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     found = sorted(((r.doc_id, (r.text or "")[:8]) for r in kept), key=str)
     assert found == sorted([(3, text[:8]), (None, "alone wi"), (7, "twice"), (7, "same id "), (None, ""), (None, text[::-1][:8])], key=str)
+
+
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+def test_usual_license_headers_are_found(spark):
+    """In one passage or in lines, among files that state nothing."""
+    wanted = {
+        APACHE_HEADER: "Apache-2.0", APACHE_HEADER.replace("\n", " "): "Apache-2.0", GPL_NOTICE: "GPL-3.0", GPL_NOTICE.replace("\n", " "): "GPL-3.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "MIT License": "MIT",
+        "The code is released under the MIT License, see the LICENSE file for details": "MIT",
+        "This file is not released under the MIT license.": None, "It is no longer licensed under the Apache License, Version 2.0.": None,
+        "A driving license costs money.": None,
+    }
+    rows = [(text, text.split("\n"), False) for text in wanted] + [(f"{n}", [f"plain words {n}", "more"], False) for n in range(200)]
+    files = spark.createDataFrame(rows, "path string, passages array<string>, notice boolean")
+    found = {r.path: r.license for r in licenses.licensed(files).collect()}
+    assert {path: found[path] for path in wanted} == wanted
+
+
+def test_licenses_are_inherited_over_several_levels(spark):
+    rows = [("h/LICENSE", ["MIT License"], True), ("h/a/b/c/file", ["text"], False), ("h/a/LICENSE", ["Released under the ISC license"], True), ("h/x/y/file", None, False), ("i/file", ["text"], False)]
+    files = spark.createDataFrame(rows, "path string, passages array<string>, notice boolean")
+    found = {r.path: (r.license, r.license_from) for r in licenses.licensed(files).collect()}
+    assert found["h/a/b/c/file"] == ("ISC", "h/a/") and found["h/x/y/file"] == ("MIT", "h/") and found["i/file"] == (None, None)
