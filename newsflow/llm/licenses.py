@@ -80,7 +80,7 @@ ANCHOR = r"(?i)licen[cs]|permission|redistribution|creative commons|\bcc\b"
 MARK = (
     r"\b(?:apache|mit(?= licen)|isc|bsd|[0-9](?= clause)|mozilla|mpl|eclipse|gnu|l?gpl|agpl|lesser|library|affero|documentation license|cc0|cc|creative commons|"
     r"by(?= (?:nc|nd|sa|[0-9]))|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives|endorse)\b"
-    r"|(?<=\b(?:version|v|license|apache|gpl|lgpl|agpl|mpl|cc0|by|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives) )[0-9]+(?:\.[0-9]+)*\b"
+    r"|(?=[0-9])(?<=\b(?:version|v|license|apache|gpl|lgpl|agpl|mpl|cc0|by|nc|nd|sa|attribution|noncommercial|sharealike|noderivatives) )[0-9]+(?:\.[0-9]+)*\b"
 )
 # Where a clause ends; a point inside a version or name ends none.
 CLAUSE_END = r"[;()]|\.(?![0-9A-Za-z])"
@@ -95,7 +95,7 @@ def _plain(passage: Column) -> Column:
     text = F.regexp_replace(F.lower(passage), r"non-?commercial", "noncommercial")
     text = F.regexp_replace(F.regexp_replace(text, r"share-?alike", "sharealike"), r"no-?deriv(?:ative)?s\b", "noderivatives")
     text = F.regexp_replace(F.regexp_replace(text, r"licence", "license"), r"[^a-z0-9.]+|\.(?![0-9])", " ")
-    text = F.regexp_replace(text, r"(?<=\b(?:[al]?gpl|mpl) ?)v ?(?=[0-9])|\bv(?=[0-9])", " version ")
+    text = F.regexp_replace(text, r"(?=v)(?<=\b(?:[al]?gpl|mpl) ?)v ?(?=[0-9])|\bv(?=[0-9])", " version ")
     return F.trim(F.regexp_replace(F.regexp_replace(text, r"((?:version|gpl|license) +[0-9])(?![0-9.])(?! clause)", "$1.0"), " +", " "))
 
 
