@@ -7,9 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.operators.conform import spellings, with_members
+from newsflow.operators.current import latest_versions
 from newsflow.operators.incremental import DIMENSIONS, load_batch
-from newsflow.plans.warehouse import job_database, newest_run_start, star_tables
-from newsflow.session import work_dir
+from newsflow.operators.star import dense_keys, with_fact_totals
+from newsflow.operators.topics import with_topic
+from newsflow.plans.warehouse import job_database, named_fact, newest_run_start, star_tables
+from newsflow.session import saved, work_dir
+from newsflow.sources import catalog
 from newsflow.sources.releases import PublishedStar
 from newsflow.sources.tables import Tables
 
@@ -65,3 +70,22 @@ def star_publish(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
         _named_fact(star).select(F.lit(number).alias("load"), "*").write.parquet(path)  # read now, before the next load
         seen.append(path)
     return spark.read.parquet(*seen)
+
+
+def conformed_star(spark: SparkSession, base: str) -> DataFrame:
+    """The news fact by name, where all spellings of an author or site are one
+    member.  Stores the spellings, three dimensions and the fact."""
+    t, db = Tables(spark, base), job_database()
+    catalog.ensure_database(spark, db, os.path.join(work_dir(spark, "star"), "warehouse"))
+    rows = with_topic(latest_versions(t.articles), t.taxonomy).select("news_site", "category", F.explode("authors.name").alias("author_name"))
+    cells = saved(rows.groupBy("author_name", "news_site", "category").agg(F.count(F.lit(1)).alias("n")), "star-cells")
+    members = {}
+    for name in ("author_name", "news_site"):
+        catalog.save_table(spellings(cells, name), db, f"{name}_spellings")
+        members[name] = catalog.read_table(spark, db, f"{name}_spellings")
+    fact = named = saved(with_members(cells, members), "conformed-cells")
+    for table, (key, name) in DIMENSIONS.items():
+        catalog.save_table(dense_keys(named, name, key), db, table)
+        fact = fact.join(catalog.read_table(spark, db, table), name)
+    catalog.save_table(with_fact_totals(fact.select(*[key for key, _ in DIMENSIONS.values()], "n_news")), db, "fact_news")
+    return named_fact(spark, db)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.operators import suggestions
 from newsflow.operators import taxonomy as tax
 from newsflow.operators import text_analytics as ta
 from newsflow.operators.current import latest_versions
@@ -67,3 +68,8 @@ def taxonomy_suggestions(spark: SparkSession, base: str) -> DataFrame:
     """Words that set a category's labelled articles apart and are no keywords yet."""
     t = Tables(spark, base)
     return tax.keyword_suggestions(_current(spark, base), t.taxonomy, t.editor_labels)
+
+
+def entity_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Capitalised phrases in current summaries that the gazetteer lacks."""
+    return suggestions.entity_suggestions(_current(spark, base), Tables(spark, base).gazetteer)
