@@ -59,7 +59,6 @@ def test_ranking_equals_brute_force(spark, monkeypatch):
     texts = ODD_TEXTS + [text(rng.randrange(1, 60)) for _ in range(600)] + ["a1 b2 a1"] * 30
     items = [(n, text(rng.randrange(0, 25))) for n in range(25)] + [(90, None), (91, "!?"), (92, "unknown"), (93, "A1, same TEXT")]
     monkeypatch.setattr(term_search, "BUNDLE_ITEMS", 10)
-    monkeypatch.setitem(os.environ, "TZ", "UTC")
     asked = spark.createDataFrame(items, "item_id long, text string")
     found = term_search.ranked(table(spark, texts).repartition(5), asked, k=7).collect()
     assert sorted(map(tuple, found)) == brute_force_ranking(list(enumerate(texts)), items, 7)
