@@ -21,7 +21,6 @@ import codecs
 import functools
 import json
 import re
-import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -57,9 +56,9 @@ def is_plain(text: str) -> bool:
 # A word never spans the place where white space begins, so texts can be cut there.
 CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 SEGMENT_CHARS = 1 << 16
-# Words and token pairs remembered in a worker, and the longest word remembered.
+# Words that each of two generations remembers in a worker, and the longest of them.
 MEMO_ENTRIES = 100_000
-MEMO_BYTES = 32
+MEMO_CHARS = 32
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -107,8 +106,7 @@ class Codec:
         self.token_bytes = _TokenBytes({i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()})
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, names))) if names else None
-        self.memo, self.fits = _Memo(self), _Fits(self)
-        self.whole = {t: i for t, i in vocab.items() if len(t) <= MEMO_BYTES and self._merged(t) == [i]}
+        self.memo = _Memo(self)
 
     def _merged(self, data: bytes) -> list[int]:
         """Tokens of one window: apply the merges, earliest first, leftmost first."""
@@ -125,29 +123,6 @@ class Codec:
                 ranks[i - 1] = rank_of((ids[i - 1], ids[i]), last)
         return ids
 
-    def short_word(self, word: bytes) -> list[int]:
-        """Tokens of a word that fits the memo, by the longest token first.
-
-        A row of tokens is what the merges give if and only if each two
-        neighbours are what the merges make of their joined bytes, so a token
-        is taken if it fits the one before it and given back if none follows.
-        """
-        known, fits, out, at, stop = self.whole.get, self.fits, [], 0, len(word)
-        size = stop
-        while at < stop:
-            token = known(word[at : at + size])
-            if token is not None and (not out or fits[out[-1], token]):
-                out.append(token)
-                at += size
-                size = stop - at
-            else:
-                size -= 1
-            while not size and at < stop:
-                size = len(self.token_bytes[out.pop()])
-                at -= size
-                size -= 1
-        return out
-
     def word_tokens(self, word: bytes) -> Iterator[int]:
         """Tokens of one word, each as soon as nothing that follows can change it."""
         at, size = 0, 4 * self.lookahead
@@ -195,44 +170,32 @@ def pack(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
-_PACK = [struct.Struct(f"<{n}I").pack for n in range(MEMO_BYTES + 1)]
-
-
 class _TokenBytes(dict):
     def __missing__(self, token: int) -> bytes:
         return b""
 
 
-class _Bounded(dict):
-    """Remembers answers; forgets all of them when full."""
+class _Memo(dict):
+    """Packed tokens by word.
+
+    Holds two generations: when the younger is full it becomes the older, whose
+    words are forgotten unless they were met again meanwhile.
+    """
 
     def __init__(self, codec: Codec):
         super().__init__()
-        self.codec = codec
-
-    def keep(self, key, value):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        self[key] = value
-        return value
-
-
-class _Memo(_Bounded):
-    """Packed tokens by word."""
+        self.codec, self.older = codec, {}
 
     def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        if len(data) > MEMO_BYTES:
-            return pack(self.codec.word_tokens(data))
-        return self.keep(word, _PACK[len(tokens := self.codec.short_word(data))](*tokens))
-
-
-class _Fits(_Bounded):
-    """Whether the merges leave two neighbouring tokens as they are."""
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        joined = self.codec.token_bytes[pair[0]] + self.codec.token_bytes[pair[1]]
-        return self.keep(pair, self.codec._merged(joined) == list(pair))
+        tokens = self.older.get(word)
+        if tokens is None:
+            tokens = pack(self.codec.word_tokens(word.encode()))
+        if len(word) <= MEMO_CHARS:
+            if len(self) >= MEMO_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            self[word] = tokens
+        return tokens
 
 
 def _token_bytes(alphabet: dict[str, int], token: str) -> bytes:
