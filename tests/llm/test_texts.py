@@ -8,6 +8,7 @@ import re
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm import bpe, jaccard_join, licenses, mixing, pii, quality, url_rules, warc
@@ -138,7 +139,7 @@ def test_cards_need_their_check_digit(spark):
 
 
 def test_archives_return_every_payload(spark, monkeypatch):
-    monkeypatch.setattr(warc, "CHUNK_CHARS", 1000)
+    monkeypatch.setattr(warc, "CHUNK_BYTES", 1000)
     payloads = [t for t in ODD_TEXTS] + ["WARC/1.1\r\n\r\nContent-Length: 3\r\n", "\r\n" * 900, "é" * 2500, "\n"]
     pages = spark.createDataFrame([(i, None if i % 2 else f"http://h/{i}\r\n", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
     folder = warc.archive_folder(spark)
@@ -152,6 +153,18 @@ def test_archives_return_every_payload(spark, monkeypatch):
         assert found[i].record_type == ("revisit" if payload and last != i else "response")
 
 
+def test_archives_of_repeated_and_missing_ids(spark):
+    pages = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, "a"), (2, "b"), (None, "c")], "page_id long, html string").withColumn("url", F.lit("http://h/"))
+    folder = warc.archive_folder(spark)
+    warc.write(pages, folder)
+    digest = {base64.b32encode(hashlib.sha1(t.encode()).digest()).decode(): t for t in "abc"}
+    found = [(r.id, digest[r.payload_digest], r.record_type, r.refers_to) for r in warc.read(spark, folder).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("1", "a", "response", None), ("1", "b", "revisit", "2"), ("1", "b", "revisit", "2"),
+        (None, "a", "revisit", "1"), ("2", "b", "response", None), (None, "c", "response", None),
+    ], key=str)
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x#y", "https://x.net/de/", "http://net", "http://notnet/x", "http://b.org/fr/2", "http://c.shop/en/3", "http://c.shop/de/3"]
     urls += [f"http://h{i}.example.net/{'en' if i % 2 else 'de'}/{i}" for i in range(60)]
