@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.forest import spanning_edges, square
-from newsflow.llm.vectors import matrix, sample, usable
+from newsflow.llm.vectors import filled, is_usable, longest, matrix, sample
 from newsflow.operators.graph import connected_components
 from newsflow.session import saved, ship_package
 
@@ -122,19 +122,25 @@ def near_duplicate_vectors(
 
     Rows link when their labels are equal and the cosine, in double precision,
     reaches ``threshold``.  Null labels, and vectors that are null, zero or not
-    finite, link with nothing.  A component is named by its smallest id, whose
-    row is ``kept``.  Rows that share an id are rows of their own.
+    finite, link with nothing.  Shorter vectors count as filled up with zeros.
+    A component is named by its smallest id, whose row is ``kept``.  Rows that
+    share an id are rows of their own.  A null id is never the smallest; a
+    component of null ids only has a null ``component_id`` and is kept.
     """
     ship_package(df.sparkSession)
     rows = df.select(F.col(id).alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
-    good = usable(rows.where("label is not null"), "vector")
+    takes_part = F.col("label").isNotNull() & is_usable("vector")
+    good = rows.where(takes_part)
+    good = filled(good, "vector", longest(good, "vector"))
     fitted = sample(good, "id", "vector", fit_rows)
     if not len(fitted):
         return df.select(id, F.lit(0).cast("long").alias("n_links"), F.col(id).alias("component_id"), F.lit(True).alias("kept"))
-    distinct = good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    members = saved(good.join(distinct.withColumnRenamed("id", "v"), ["label", "vector"]).select("id", "v", "copies"), "equal-vectors")
+    # Each distinct vector of a label is one vertex; its number is saved because Spark may number anew otherwise.
+    counted = good.groupBy("label", "vector").agg(F.count("*").alias("copies"))
+    distinct = saved(counted.withColumn("v", F.monotonically_increasing_id()), "distinct-vectors")
+    members = saved(good.join(distinct, ["label", "vector"]).select("id", "v", "copies"), "equal-vectors")
     eps = float(np.sqrt(2 - 2 * threshold))
-    blocks = grid_blocks(distinct.select("label", "vector", "id", "copies"), principal(fitted, dimensions), eps, block)
+    blocks = grid_blocks(distinct.withColumnRenamed("v", "id"), principal(fitted, dimensions), eps, block)
     packed = blocks.select("block", "ids", "copies", "vectors")
     second = packed.select(F.col("block").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("ids", "copies", "vectors")])
     pairs = near_blocks(blocks, eps).join(packed.withColumnRenamed("block", "a"), "a").join(second, "b")
@@ -144,6 +150,8 @@ def near_duplicate_vectors(
     classes = connected_components(edges.select(F.col("a").alias("v")).union(edges.select("b")), edges)
     counts = found.groupBy(F.col("a").alias("v")).agg(F.sum("links").alias("links"))
     joined = members.join(counts, "v", "left").join(classes, "v", "left")
-    per_row = joined.select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "v").alias("component_id"))
-    alone = rows.select("id").join(per_row.select("id"), "id", "left_anti").select("id", F.lit(0).cast("long"), F.col("id"))
-    return per_row.union(alone).select(F.col("id").alias(id), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    placed = joined.select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "v").alias("class"))
+    smallest = placed.groupBy("class").agg(F.min("id").alias("component_id"))
+    linked = placed.join(smallest, "class").select("id", "n_links", "component_id")
+    alone = rows.where(~takes_part).select("id", F.lit(0).cast("long"), "id")
+    return linked.union(alone).select(F.col("id").alias(id), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

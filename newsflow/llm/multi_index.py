@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.vectors import matrix, sample, usable
+from newsflow.llm.vectors import filled, longest, matrix, sample, usable
 from newsflow.session import saved, ship_package
 
 
@@ -62,12 +62,15 @@ def nearest_neighbours(
     found for each query, its own id left out, ties to the smaller id.
 
     Null, zero and non-finite vectors take no part, as entries or as queries.
+    Shorter vectors count as filled up with zeros.
     Centroids are fitted on at most ``fit_rows`` entries; every entry is
     indexed.  A query with no more than ``k`` entries to find gets them all.
     """
     ship_package(entries.sparkSession)
     rows = usable(entries.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector")), "vector")
     asked = usable(queries.select(F.col(id).alias("query"), F.col(vector).cast("array<double>").alias("vector")), "vector")
+    length = max(longest(rows, "vector"), longest(asked, "vector"))
+    rows, asked = filled(rows, "vector", length), filled(asked, "vector", length)
     result = f"query_id long, rank int, {id} long, score double"
     fitted = sample(rows, "id", "vector", fit_rows)
     if not len(fitted):

@@ -59,3 +59,17 @@ def test_few_and_no_rows(spark):
     assert nearest_neighbours(table, table).count() == 20
     for rows in (table.limit(0), table.withColumn("embedding", table.embedding.cast("array<float>")).where("vec_id < 0")):
         assert nearest_neighbours(rows, rows).count() == near_duplicate_vectors(rows).count() == 0
+
+
+def test_links_of_repeated_and_missing_ids_and_short_vectors(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, None), (1, [0.0, 1.0, 0.0]), (None, [1.0]), (3, [0.0, 1.0]), (None, [0.0, 0.0, 2.0]), (None, None), (0, [0.0, 1.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame([(*r, 5, "") for r in rows], SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, 1, 1, True), (1, 0, 1, True), (1, 1, 1, True), (None, 1, 1, False), (3, 1, 1, False), (None, 0, None, True), (None, 0, None, True), (0, 0, 0, True),
+    ], key=str)
+
+
+def test_neighbours_among_short_vectors(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0, 3.0], 0, ""), (2, [2.0], 0, ""), (3, [1.0, 1.0], 0, "")], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id = 1")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 3.0), (1, 2, 2, 2.0)]
