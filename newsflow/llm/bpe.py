@@ -22,10 +22,10 @@ import functools
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ def is_plain(text: str) -> bool:
 # A word never spans the place where white space begins, so texts can be cut there.
 CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 SEGMENT_CHARS = 1 << 16
+# Rows converted at a time.
+SLICE = 256
 # Words that each of two generations remembers in a worker, and the longest of them.
 MEMO_ENTRIES = 100_000
 MEMO_CHARS = 32
@@ -86,24 +88,41 @@ def lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
     return max([1, *taken.values(), *formed.values()])
 
 
-class Codec:
-    """Encoder and decoder for one vocabulary file."""
+class Decoder:
+    """The tokens of one vocabulary file and what they stand for."""
 
     def __init__(self, spec: str):
         data = json.loads(spec)
-        alphabet = byte_alphabet()
-        as_bytes = functools.partial(_token_bytes, alphabet)
-        model = data["model"]
-        vocab = {as_bytes(t): i for t, i in model["vocab"].items()}
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ", 1)) for m in model["merges"]]
+        as_bytes = functools.partial(_token_bytes, byte_alphabet())
+        vocab = {as_bytes(t): i for t, i in data["model"]["vocab"].items()}
+        self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
+        self.token_bytes = _TokenBytes({i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()})
+        self._learn(vocab, data["model"]["merges"], as_bytes)
+
+    def _learn(self, vocab: dict[bytes, int], merges: list, as_bytes: Callable[[str], bytes]) -> None:
+        """Decoding needs no merges."""
+
+    def decode(self, tokens: bytes) -> str:
+        """Text of packed token ids; bytes that are no UTF-8 become U+FFFD and
+        unknown ids nothing."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        ids = np.frombuffer(tokens, "<u4")
+        blocks = (ids[i : i + SEGMENT_CHARS].tolist() for i in range(0, len(ids), SEGMENT_CHARS))
+        parts = [decoder.decode(b"".join(map(self.token_bytes.__getitem__, block))) for block in blocks]
+        return "".join(parts) + decoder.decode(b"", True)
+
+
+class Codec(Decoder):
+    """Encoder and decoder for one vocabulary file."""
+
+    def _learn(self, vocab: dict[bytes, int], merges: list, as_bytes: Callable[[str], bytes]) -> None:
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ", 1)) for m in merges]
         merges = [(as_bytes(a), as_bytes(b)) for a, b in merges]
         self.lookahead = lookahead(merges)
         self.rank = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self.merged_id = [vocab[a + b] for a, b in merges]
         self.no_merge = len(merges)
         self.byte_ids = [vocab.get(bytes([b])) for b in range(256)]
-        self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.token_bytes = _TokenBytes({i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()})
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, names))) if names else None
         self.memo = _Memo(self)
@@ -156,15 +175,6 @@ class Codec:
             yield b"".join(map(self.memo.__getitem__, split.findall(segment)))
             at += len(segment)
 
-    def decode(self, tokens: bytes) -> str:
-        """Text of packed token ids; bytes that are no UTF-8 become U+FFFD and
-        unknown ids nothing."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = np.frombuffer(tokens, "<u4")
-        blocks = (ids[i : i + SEGMENT_CHARS].tolist() for i in range(0, len(ids), SEGMENT_CHARS))
-        parts = [decoder.decode(b"".join(map(self.token_bytes.__getitem__, block))) for block in blocks]
-        return "".join(parts) + decoder.decode(b"", True)
-
 
 def pack(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
@@ -208,6 +218,17 @@ def codec_of(spec: str) -> Codec:
     return Codec(spec)
 
 
+@functools.lru_cache(maxsize=2)
+def decoder_of(spec: str) -> Decoder:
+    return Decoder(spec)
+
+
+def converted(column: pa.Array, convert: Callable, kind: pa.DataType) -> pa.Array:
+    """Convert a column a few rows at a time, so that only those are Python objects."""
+    parts = [pa.array([convert(v) for v in column[i : i + SLICE].to_pylist()], kind) for i in range(0, len(column), SLICE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def tokenizer_spec(path: str) -> str:
     """Contents of a vocabulary file, to be sent along with the tasks."""
     with open(path, encoding="utf-8") as f:
@@ -225,9 +246,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", tokens: str = "t
     ship_package(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(tokenizer))
 
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(codec_of(spec.value).encode)
+    @F.arrow_udf("binary")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return converted(texts, codec_of(spec.value).encode, pa.binary())
 
     return docs.withColumn(tokens, encoded(F.coalesce(F.col(text), F.lit(""))))
 
@@ -237,8 +258,8 @@ def decode(docs: DataFrame, tokenizer: str, tokens: str = "tokens", text: str =
     ship_package(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(tokenizer))
 
-    @F.pandas_udf("string")
-    def decoded(packed: pd.Series) -> pd.Series:
-        return packed.map(codec_of(spec.value).decode)
+    @F.arrow_udf("string")
+    def decoded(packed: pa.Array) -> pa.Array:
+        return converted(packed, decoder_of(spec.value).decode, pa.string())
 
     return docs.withColumn(text, decoded(F.coalesce(F.col(tokens), F.lit(b""))))
