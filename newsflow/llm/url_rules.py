@@ -90,7 +90,7 @@ def judged(
     found = mined_rules(lessons.where("verdict is not null"), support, confidence)
     vocabulary = [r[0] for r in found.select(F.explode("items")).distinct().collect()]
     known = F.array_sort(F.filter("_tokens", lambda t: t.isin(vocabulary))) if vocabulary else F.array().cast("array<string>")
-    parts = parts.withColumn("known", known)
-    verdicts = saved(matched(parts, found), "url-verdicts")
-    learnt = F.when(F.col("blocks"), "block").when(~F.col("blocks"), "allow").otherwise(default)
-    return parts.join(verdicts, "known", "left").withColumn("verdict", F.coalesce("_explicit", learnt)).drop("known", "blocks", "_explicit", "_tokens")
+    parts = parts.withColumn("_known", known)
+    verdicts = saved(matched(parts.select(F.col("_known").alias("known")), found), "url-verdicts").select(F.col("known").alias("_known"), F.col("blocks").alias("_blocks"))
+    learnt = F.when(F.col("_blocks"), "block").when(~F.col("_blocks"), "allow").otherwise(default)
+    return parts.join(verdicts, "_known", "left").withColumn("verdict", F.coalesce("_explicit", learnt)).drop("_known", "_blocks", "_explicit", "_tokens")

@@ -175,6 +175,8 @@ def test_url_rules_and_mined_rules(spark):
     ]
     assert rows[7].verdict == "allow" and rows[8].verdict == "block"
     assert url_rules.judged(pages.limit(0), URL_RULES).count() == 0
+    clashing = url_rules.judged(pages.withColumns({"blocks": F.lit(1), "known": F.lit(2)}), URL_RULES).where("blocks = 1 and known = 2")
+    assert {r.page_id: r.verdict for r in clashing.collect()} == {i: r.verdict for i, r in rows.items()}
 
 
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
