@@ -14,6 +14,10 @@ from newsflow.sources import merge
 from newsflow.sources.tables import Tables, table_path
 from newsflow.streaming import jobs
 
+# Files of a micro-batch.  Each batch has fixed costs (state of every partition,
+# task results, commits), so their number must follow the data, not its files.
+BATCH_SIZE = 1 << 30
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -54,7 +58,7 @@ def stream_upsert_landing(spark: SparkSession, base: str) -> DataFrame:
 def stream_site_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "stream-daily")
     target = os.path.join(root, "counts")
-    stream = jobs.table_stream(spark, table_path(base, "articles"), max_files_per_trigger=1)
+    stream = jobs.table_stream(spark, table_path(base, "articles"), max_bytes_per_trigger=BATCH_SIZE)
     _run(jobs.site_daily_counts(stream, target, os.path.join(root, "checkpoint")))
     return merge.read(spark, target).select("day", "news_site", "n")
 

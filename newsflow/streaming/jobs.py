@@ -27,15 +27,19 @@ from newsflow.sources.feed import RESOURCE_TYPES, parse_pages, unnest
 BATCH = "_batch"
 
 
-def table_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a folder, or one file).  The
-    session is pinned to UTC first, as for batch reads."""
+def table_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path`` (a folder, or one file), a
+    number of files or a size at a time.  The session is pinned to UTC first,
+    as for batch reads."""
     configure(spark)
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if path.endswith(".parquet") and not os.path.isdir(path):
         # A single file is streamed through a one-file glob.
         path = path[:-1] + "[" + path[-1] + "]"

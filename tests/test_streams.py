@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.current import first_deliveries
 from newsflow.operators.upsert import landed_versions
+from newsflow.plans import streams
 from newsflow.sources import merge
 from newsflow.sources.tables import Tables
 from newsflow.streaming import jobs
@@ -78,3 +79,14 @@ def test_stream_daily_counts_and_late_rows(spark, split_articles):
     n_late = spark.read.parquet(late).count()
     n_timely = spark.read.parquet(timely).count()
     assert n_late + n_timely == articles.count()
+
+
+@pytest.mark.parametrize("query", ["stream_site_daily_counts"])
+def test_many_small_files_make_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, query):
+    tables = Tables(spark, sf0001)
+    tables.articles.repartition(5).write.parquet(str(tmp_path / "in/articles.parquet"))
+    tables.taxonomy.write.parquet(str(tmp_path / "in/taxonomy.parquet"))
+    monkeypatch.setattr(streams, "work_dir", lambda spark, name: str(tmp_path / name))
+    found = getattr(streams, query)(spark, str(tmp_path / "in"))
+    commits = [f for f in tmp_path.glob("*/checkpoint/commits/*") if f.name.isdigit()]
+    assert len(commits) == 1 and found.count() > 0
