@@ -42,11 +42,18 @@ def tagged_tokens(articles: DataFrame, gazetteer: DataFrame, lexicon: DataFrame,
     Capitalised ones may be names that the gazetteer lacks: their tag is null.
     """
     rows = with_spans(articles.select("id", text), gazetteer, text, "spans")
-    words = rows.select("id", F.posexplode(tokens(text)).alias("place", "word")).withColumn("lower", F.lower("word"))
-    spans = rows.select("id", F.inline("spans")).withColumn("n", F.size(tokens("text")))
-    labels = spans.select("id", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("place"), "label")
+    ends = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (s["start"] + F.size(tokens(s["text"]))).alias("end"), s["label"].alias("label")))
+    rows = rows.select("id", tokens(text).alias("words"), ends.alias("spans"))
+
+    def labelled(word: Column, place: Column) -> Column:
+        around = F.filter("spans", lambda s: (s["start"] <= place) & (place < s["end"]))
+        return F.struct(word.alias("word"), F.get(around, F.lit(0))["label"].alias("label"))
+
+    # Labelled before the words become rows, which are too many to be joined to the spans.
+    words = rows.select("id", F.posexplode(F.transform("words", labelled)).alias("place", "found"))
+    words = words.select("id", "place", "found.*").withColumn("lower", F.lower("word"))
     known = lexicon.groupBy(F.lower("word").alias("lower")).agg(F.min("tag").alias("tag"))
-    found = words.join(labels, ["id", "place"], "left").join(known, "lower", "left")
+    found = words.join(known, "lower", "left")
     plain = F.when(F.col("word") == F.col("lower"), OTHER)
     return found.select("id", "place", "word", F.coalesce("label", "tag", plain).alias("tag"))
 

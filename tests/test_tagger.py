@@ -48,3 +48,12 @@ def test_entities_and_odd_texts(spark):
     assert found[3].tags == ["ORG", "ORG", "VERB", "OTHER", "NOUN", "OTHER", "PERSON", "PERSON"]
     assert [(e.text, e.label) for e in found[3].entities] == [("Kestrel Dynamics", "ORG"), ("Mara Voss", "PERSON")]
     assert found[10].tags == found[11].tags == [] and len(found) == len(rows)
+
+
+def test_entities_belong_to_their_own_row(spark):
+    """Two articles may have the same id."""
+    gazetteer = spark.createDataFrame([("Mara Voss", "PERSON")], "phrase string, label string")
+    lexicon = spark.createDataFrame([("rocket", "NOUN")], "word string, tag string")
+    articles = spark.createDataFrame([(1, "Mara Voss"), (1, "a rocket")], "id long, summary string")
+    found = tagger.tagged_tokens(articles, gazetteer, lexicon).collect()
+    assert sorted((r.word, r.tag) for r in found) == [("Mara", "PERSON"), ("Voss", "PERSON"), ("a", "OTHER"), ("rocket", "NOUN")]
