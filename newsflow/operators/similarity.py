@@ -6,10 +6,9 @@ Documents are sets of word 3-shingles.  Plan:
    Jaccard; 31-bit for the MinHash arithmetic, which then fits in a long).
 2. Collapse documents with identical shingle sets to one representative, so
    a pile of exact copies costs one signature and no candidate pairs.
-3. MinHash signature of ``bands * rows`` values per representative, as
-   min-aggregates over the exploded shingles (generated code, map-side
-   partial aggregation); bands are hashed to bucket keys.
-4. Candidate pairs: an equi-join of (band, bucket) rows with id_a < id_b,
+3. MinHash signature of ``bands * rows`` values per representative, computed
+   where its row lies; bands are hashed to bucket keys.
+4. Candidate pairs: an equi-join of bucket rows with id_a < id_b,
    then de-duplicated; exact Jaccard is computed for candidates only and
    filtered by the threshold.
 5. Pairs among representatives expand back to member pairs, plus the pairs
@@ -24,6 +23,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,29 +71,29 @@ def _groups(sets: DataFrame) -> DataFrame:
 def signatures(reps: DataFrame, bands: int, rows: int, seed: int = 7) -> DataFrame:
     """(rep, sig array<bigint>) MinHash signatures.
 
-    Shingles are exploded and each hash function's minimum is an ordinary
-    aggregate, so the arithmetic runs in generated code with partial
-    aggregation per map task."""
-    a, b = _coefficients(bands * rows, seed)
-    x = F.pmod(F.col("x"), F.lit(PRIME))
-    mins = [F.min(F.pmod(F.lit(ai) * F.col("_x") + F.lit(bi), F.lit(PRIME))).alias(f"h{i}") for i, (ai, bi) in enumerate(zip(a, b))]
-    exploded = reps.select("rep", F.explode("sh").alias("x")).select("rep", x.alias("_x"))
-    agg = exploded.groupBy("rep").agg(*mins)
-    return agg.select("rep", F.array(*[F.col(f"h{i}") for i in range(bands * rows)]).alias("sig"))
+    Each is computed from its own row, for many rows at a time, so neither
+    shingles nor signatures are shuffled."""
+    coefficients = list(zip(*_coefficients(bands * rows, seed)))
+
+    @F.arrow_udf("array<bigint>")
+    def smallest(sets: pa.Array) -> pa.Array:
+        x = sets.flatten().to_numpy(zero_copy_only=False) % PRIME
+        ends = np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        mins = [np.minimum.reduceat((a * x + b) % PRIME, starts) for a, b in coefficients] if len(sets) else []
+        values = np.stack(mins, axis=1).ravel() if mins else np.empty(0, np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * len(coefficients), values)
+
+    return reps.where(F.size("sh") > 0).select("rep", smallest("sh").alias("sig"))
 
 
 def candidate_pairs(reps: DataFrame, bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
     """Distinct (id_a < id_b) representative pairs sharing a band bucket."""
     sig = signatures(reps, bands, rows, seed)
-    buckets = sig.select(
-        "rep",
-        F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.slice("sig", i * rows + 1, rows)) for i in range(bands)])).alias(
-            "band", "bucket"
-        ),
-    )
-    left = buckets.select(F.col("rep").alias("id_a"), "band", "bucket")
-    right = buckets.select(F.col("rep").alias("id_b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    keys = [F.xxhash64(F.lit(i), F.slice("sig", i * rows + 1, rows)) for i in range(bands)]
+    buckets = sig.select("rep", F.explode(F.array(*keys)).alias("bucket"))
+    left, right = (buckets.withColumnRenamed("rep", name) for name in ("id_a", "id_b"))
+    return left.join(right, "bucket").where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
 
 
 def jaccard(a: Column, b: Column) -> Column:

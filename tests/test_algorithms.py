@@ -193,3 +193,13 @@ def test_lower_median_is_exact(spark):
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_signatures_are_computed_in_place(spark):
+    """The smallest value of each hash function, without a shuffle."""
+    sets = {1: [5, -7, 1 << 40], 2: [9], 3: []}
+    signed = similarity.signatures(spark.createDataFrame(list(sets.items()), "rep long, sh array<long>"), 2, 3)
+    hashes = list(zip(*similarity._coefficients(6, 7)))
+    want = {rep: [min((a * (x % similarity.PRIME) + b) % similarity.PRIME for x in xs) for a, b in hashes] for rep, xs in sets.items() if xs}
+    assert {r.rep: r.sig for r in signed.collect()} == want
+    assert "Exchange" not in signed._jdf.queryExecution().toString()
