@@ -28,7 +28,7 @@ def _run(query) -> None:
 def stream_feed_ingest(spark: SparkSession, base: str, resource: str = "articles") -> DataFrame:
     root = work_dir(spark, "stream-ingest")
     target = os.path.join(root, "landed")
-    stream = jobs.table_stream(spark, table_path(base, "feed_pages"), max_files_per_trigger=1)
+    stream = jobs.table_stream(spark, table_path(base, "feed_pages"), max_bytes_per_trigger=BATCH_SIZE)
     _run(jobs.feed_ingest(stream, target, os.path.join(root, "checkpoint"), resource))
     return merge.read(spark, target).select(
         "id", "title", "news_site", "summary", "published_at", "updated_at", "type", "page_id", "position"
@@ -38,7 +38,7 @@ def stream_feed_ingest(spark: SparkSession, base: str, resource: str = "articles
 def stream_dedup_articles(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "stream-dedup")
     target = os.path.join(root, "firsts")
-    stream = jobs.table_stream(spark, table_path(base, "articles"), max_files_per_trigger=1)
+    stream = jobs.table_stream(spark, table_path(base, "articles"), max_bytes_per_trigger=BATCH_SIZE)
     _run(jobs.dedup_articles(stream, target, os.path.join(root, "checkpoint")))
     return merge.read(spark, target).select(
         "id", "run_id", "page_offset", "position", "title", "summary", "updated_at"
@@ -48,7 +48,7 @@ def stream_dedup_articles(spark: SparkSession, base: str) -> DataFrame:
 def stream_upsert_landing(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "stream-upsert")
     target = os.path.join(root, "landed")
-    stream = jobs.table_stream(spark, table_path(base, "articles"), max_files_per_trigger=1)
+    stream = jobs.table_stream(spark, table_path(base, "articles"), max_bytes_per_trigger=BATCH_SIZE)
     _run(jobs.upsert_landing(stream, target, os.path.join(root, "runs"), os.path.join(root, "checkpoint")))
     return merge.read(spark, target).select(
         "id", "title", "news_site", "summary", "published_at", "updated_at", "type", "run_id"
@@ -66,7 +66,7 @@ def stream_site_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "stream-late")
     late = os.path.join(root, "late")
-    stream = jobs.table_stream(spark, table_path(base, "articles"), max_files_per_trigger=1)
+    stream = jobs.table_stream(spark, table_path(base, "articles"), max_bytes_per_trigger=BATCH_SIZE)
     _run(jobs.late_rows(stream, late, os.path.join(root, "timely"), os.path.join(root, "checkpoint")))
     columns = "id bigint, run_id bigint, page_offset bigint, position int, lateness_days double"
     if not merge.exists(spark, late):

@@ -81,7 +81,7 @@ def test_stream_daily_counts_and_late_rows(spark, split_articles):
     assert n_late + n_timely == articles.count()
 
 
-@pytest.mark.parametrize("query", ["stream_site_daily_counts", "stream_topic_trend"])
+@pytest.mark.parametrize("query", ["stream_site_daily_counts", "stream_topic_trend", "stream_upsert_landing"])
 def test_many_small_files_make_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, query):
     tables = Tables(spark, sf0001)
     tables.articles.repartition(5).write.parquet(str(tmp_path / "in/articles.parquet"))
