@@ -7,12 +7,14 @@ import random
 import re
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm import bpe, jaccard_join, licenses, mixing, pii, quality, url_rules, warc
 from newsflow.llm.queries import SOURCE_WEIGHTS, URL_RULES, vocabulary
+from newsflow.session import ship_package
 
 DOCS = "doc_id long, text string, source string, size string, v long"
 ODD_TEXTS = [None, "", " ", "a", "\t\n", "é😀 ß", "word " * 3000, "x" * 70000, "same text here again now", "same text here again now"]
@@ -261,3 +263,14 @@ def test_licenses_are_inherited_over_several_levels(spark):
     files = spark.createDataFrame(rows, "path string, passages array<string>, notice boolean")
     found = {r.path: (r.license, r.license_from) for r in licenses.licensed(files).collect()}
     assert found["h/a/b/c/file"] == ("ISC", "h/a/") and found["h/x/y/file"] == ("MIT", "h/") and found["i/file"] == (None, None)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    ship_package(spark)
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), F.lit(1000)).alias("text"))
+    assert texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 10_000_000
